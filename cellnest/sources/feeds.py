@@ -19,6 +19,14 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(path: str) -> str:
+    """A path a streaming file source accepts: a folder as is, a single file as a one-file glob."""
+    if path.endswith(".parquet") and "*" not in path:
+        head, _, tail = path.rpartition("/")
+        return f"{head}/{tail[0]}[{tail[1]}]{tail[2:]}"
+    return path
+
+
 def feed_source(root: str, name: str, where: str = "") -> Source:
     """A Parquet source for one feed under ``root``, read with its declared schema."""
     return Source(path=table_path(root, name), schema=schemas.FEEDS[name], where=where)
