@@ -246,3 +246,64 @@ def event_size_report(
         F.octet_length(event_json()).cast("bigint").alias("value_bytes"),
         F.coalesce(F.size("payload.partyRelations"), F.lit(0)).cast("bigint").alias("party_entries"),
     ).withColumn("over_limit", F.col("value_bytes") > F.lit(limit))
+
+
+# Reference SQL (DuckDB dialect) of the deterministic building blocks.
+
+RELATION_ADDRESS_JOIN_SQL = """
+SELECT p.account_id, p.party_id, p.relation_type, p.relation_start_date,
+       a.address_line_1, a.address_line_2, a.city, a.postal_code, a.country_of_address, a.address_start_date,
+       a.party_id IS NOT NULL AS has_address
+FROM (SELECT * FROM parties WHERE load_date = DATE '2026-10-03') p
+LEFT JOIN (SELECT * FROM party_address WHERE load_date = DATE '2026-10-03') a ON p.party_id = a.party_id
+"""
+
+CONTRACT_PARTY_JOIN_SQL = """
+WITH n AS (SELECT party_id, count(*) AS n FROM party_address WHERE load_date = DATE '2026-10-03' AND party_id IS NOT NULL GROUP BY 1),
+e AS (SELECT p.account_id, sum(coalesce(n.n, 1)) AS entries FROM parties p LEFT JOIN n ON p.party_id = n.party_id
+      WHERE p.load_date = DATE '2026-10-03' GROUP BY 1)
+SELECT a.account_id, CAST(e.entries AS INTEGER) AS party_entries
+FROM accounts a LEFT JOIN e ON a.account_id = e.account_id
+WHERE a.load_date = DATE '2026-10-03' AND a.active_ind = 1
+"""
+
+ATTACH_CONSTANTS_SQL = """
+SELECT account_id, 'Contract' AS eventType, 1::BIGINT AS majorSchemaVersion, 0::BIGINT AS minorSchemaVersion
+FROM accounts WHERE load_date = DATE '2026-10-03' AND active_ind = 1
+"""
+
+# The party list as compact JSON: members with a null value are left out,
+# instants in UTC with milliseconds and Z, entries in (party, type, start,
+# address) order with nulls first.
+def _cell(v: str) -> str:
+    return "'{\"operation\":\"INSERT\"' || coalesce(',\"newValue\":' || " + v + ", '') || '}'"
+
+
+_ADDRESS_VALUE = (
+    "'{' || ltrim(coalesce(',\"addressLine1\":' || to_json(address_line_1), '') ||"
+    " coalesce(',\"addressLine2\":' || to_json(address_line_2), '') ||"
+    " coalesce(',\"addressCity\":' || to_json(city), '') ||"
+    " coalesce(',\"addressPostalCode\":' || to_json(postal_code), '') ||"
+    " coalesce(',\"addressCountry\":' || to_json(country_of_address), '') ||"
+    " coalesce(',\"addressStartDate\":\"' || strftime(address_start_date, '%Y-%m-%d') || '\"', ''), ',') || '}'"
+)
+_START = "'\"' || strftime(p.relation_start_date AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%g') || 'Z\"'"
+PARTY_RELATIONS_SQL = f"""
+WITH p AS (SELECT * FROM parties WHERE load_date = DATE '2026-10-03'),
+a AS (SELECT *, {_cell(_ADDRESS_VALUE)} AS cell FROM party_address WHERE load_date = DATE '2026-10-03'),
+j AS (
+  SELECT p.account_id, p.party_id, p.relation_type, p.relation_start_date,
+         a.address_line_1, a.address_line_2, a.city, a.postal_code, a.country_of_address, a.address_start_date,
+         a.party_id IS NOT NULL AS matched,
+         '{{"partyIdentifier":' || {_cell("to_json(p.party_id)")} ||
+         ',"partyRelationshipType":' || {_cell("to_json(p.relation_type)")} ||
+         ',"partyRelationStartDateTime":' || {_cell(_START)} ||
+         coalesce(',"partyAddress":' || a.cell, '') || '}}' AS entry
+  FROM p LEFT JOIN a ON p.party_id = a.party_id)
+SELECT account_id, CAST(count(*) AS INTEGER) AS entries,
+       '[' || string_agg(entry, ',' ORDER BY party_id NULLS FIRST, relation_type NULLS FIRST,
+              relation_start_date NULLS FIRST, matched, address_line_1 NULLS FIRST, address_line_2 NULLS FIRST,
+              city NULLS FIRST, postal_code NULLS FIRST, country_of_address NULLS FIRST,
+              address_start_date NULLS FIRST) || ']' AS party_relations
+FROM j GROUP BY 1
+"""

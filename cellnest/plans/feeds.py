@@ -44,3 +44,20 @@ def owner_links(
     """The links table resolved from catalog or files, restricted by a run-time predicate."""
     src = source or feed_source(root, "parties")
     return read_source(spark, Source(src.path, src.table, src.format, src.schema, predicate, src.options))
+
+
+# Reference SQL (DuckDB dialect) of the feed reads.
+_ACCOUNTS = ("load_date, active_ind, account_id, source_sys, account_start_date, legal_title_1, legal_title_2, "
+             "tax_id_type, tax_id, branch_code, country")
+READ_ACCOUNTS_SQL = f"SELECT {_ACCOUNTS} FROM accounts WHERE active_ind = 1"
+READ_PARTIES_SQL = "SELECT load_date, account_id, party_id, relation_type, relation_start_date FROM parties"
+READ_ADDRESSES_SQL = (
+    "SELECT load_date, party_id, address_line_1, address_line_2, city, postal_code, country_of_address, "
+    "address_start_date FROM party_address"
+)
+RUNTIME_FILTER_SQL = f"SELECT {_ACCOUNTS} FROM accounts WHERE country = 'India' AND source_sys = 'CBS'"
+SNAPSHOT_FILTER_SQL = f"SELECT {_ACCOUNTS} FROM accounts WHERE load_date = DATE '2026-10-02'"
+READ_SOURCE_SQL = (
+    "SELECT load_date, account_id, party_id, relation_type, relation_start_date FROM parties WHERE relation_type = 'OWNER'"
+)
+TABLE_SCAN_SQL = f"SELECT {_ACCOUNTS} FROM accounts"

@@ -88,3 +88,101 @@ def account_history_scd2(spark: SparkSession, root: str) -> DataFrame:
     accounts = load(spark, root, "accounts")
     attrs = [c for c in ACCOUNT_COLUMNS if c != "account_id"]
     return S.version_history(accounts, "account_id", attrs, "load_date", snapshot_dates(spark, root))
+
+
+# Reference SQL (DuckDB dialect) of the snapshot comparisons.
+
+_ACCOUNT_COLS = ("active_ind, account_id, source_sys, account_start_date, legal_title_1, legal_title_2, "
+                 "tax_id_type, tax_id, branch_code, country")
+
+DATASET_DIFF_SQL = f"""
+WITH t AS (
+  SELECT {_ACCOUNT_COLS}, 1 AS l, 0 AS r FROM accounts WHERE load_date = DATE '2026-10-02'
+  UNION ALL SELECT {_ACCOUNT_COLS}, 0, 1 FROM accounts WHERE load_date = DATE '2026-10-03'),
+g AS (SELECT {_ACCOUNT_COLS}, sum(l) AS m, sum(r) AS n FROM t GROUP BY ALL)
+SELECT CASE WHEN m > n THEN 'left_only' ELSE 'right_only' END AS side, {_ACCOUNT_COLS},
+       abs(m - n)::BIGINT AS copies
+FROM g WHERE m <> n
+"""
+
+PARTY_LINK_CHANGES_SQL = """
+WITH o AS (SELECT DISTINCT account_id, party_id, relation_type FROM parties WHERE load_date = DATE '2026-10-02'),
+n AS (SELECT DISTINCT account_id, party_id, relation_type FROM parties WHERE load_date = DATE '2026-10-03')
+SELECT *, 'ADDED' AS change FROM (SELECT * FROM n EXCEPT SELECT * FROM o)
+UNION ALL
+SELECT *, 'REMOVED' AS change FROM (SELECT * FROM o EXCEPT SELECT * FROM n)
+"""
+
+ADDRESS_CHANGES_SQL = """
+WITH o AS (SELECT DISTINCT party_id, address_line_1, address_line_2, city, postal_code, country_of_address, address_start_date
+           FROM party_address WHERE load_date = DATE '2026-10-02' AND party_id IS NOT NULL),
+n AS (SELECT DISTINCT party_id, address_line_1, address_line_2, city, postal_code, country_of_address, address_start_date
+      FROM party_address WHERE load_date = DATE '2026-10-03' AND party_id IS NOT NULL),
+diff AS (SELECT party_id FROM (SELECT * FROM o EXCEPT SELECT * FROM n)
+         UNION SELECT party_id FROM (SELECT * FROM n EXCEPT SELECT * FROM o)),
+oc AS (SELECT party_id, count(*) AS c FROM o GROUP BY 1),
+nc AS (SELECT party_id, count(*) AS c FROM n GROUP BY 1)
+SELECT d.party_id,
+       CASE WHEN oc.c IS NULL THEN 'ADDED' WHEN nc.c IS NULL THEN 'REMOVED' ELSE 'CHANGED' END AS change,
+       coalesce(oc.c, 0)::BIGINT AS old_addresses, coalesce(nc.c, 0)::BIGINT AS new_addresses
+FROM diff d LEFT JOIN oc USING (party_id) LEFT JOIN nc USING (party_id)
+"""
+
+SNAPSHOT_CHANGE_EVENTS_SQL = """
+WITH o AS (SELECT DISTINCT * EXCLUDE (load_date) FROM accounts WHERE load_date = DATE '2026-10-02'),
+n AS (SELECT DISTINCT * EXCLUDE (load_date) FROM accounts WHERE load_date = DATE '2026-10-03'),
+oc AS (SELECT account_id, count(*) AS c FROM o GROUP BY 1),
+nc AS (SELECT account_id, count(*) AS c FROM n GROUP BY 1),
+k AS (SELECT account_id FROM oc UNION SELECT account_id FROM nc)
+SELECT account_id, operation, changed_columns FROM (
+  SELECT k.account_id,
+    CASE WHEN coalesce(oc.c, 0) > 1 OR coalesce(nc.c, 0) > 1 THEN 'CONFLICT'
+         WHEN oc.c IS NULL THEN 'INSERT' WHEN nc.c IS NULL THEN 'DELETE'
+         WHEN len(ch) > 0 THEN 'UPDATE' END AS operation,
+    CASE WHEN coalesce(oc.c, 0) = 1 AND coalesce(nc.c, 0) = 1 AND len(ch) > 0 THEN ch END AS changed_columns
+  FROM k LEFT JOIN oc USING (account_id) LEFT JOIN nc USING (account_id)
+  LEFT JOIN (
+    SELECT o.account_id, list_filter([
+      CASE WHEN o.active_ind IS DISTINCT FROM n.active_ind THEN 'active_ind' END,
+      CASE WHEN o.source_sys IS DISTINCT FROM n.source_sys THEN 'source_sys' END,
+      CASE WHEN o.account_start_date IS DISTINCT FROM n.account_start_date THEN 'account_start_date' END,
+      CASE WHEN o.legal_title_1 IS DISTINCT FROM n.legal_title_1 THEN 'legal_title_1' END,
+      CASE WHEN o.legal_title_2 IS DISTINCT FROM n.legal_title_2 THEN 'legal_title_2' END,
+      CASE WHEN o.tax_id_type IS DISTINCT FROM n.tax_id_type THEN 'tax_id_type' END,
+      CASE WHEN o.tax_id IS DISTINCT FROM n.tax_id THEN 'tax_id' END,
+      CASE WHEN o.branch_code IS DISTINCT FROM n.branch_code THEN 'branch_code' END,
+      CASE WHEN o.country IS DISTINCT FROM n.country THEN 'country' END], lambda x: x IS NOT NULL) AS ch
+    FROM o JOIN n USING (account_id)
+    WHERE o.account_id IN (SELECT account_id FROM oc WHERE c = 1) AND n.account_id IN (SELECT account_id FROM nc WHERE c = 1)
+  ) d USING (account_id)
+) WHERE operation IS NOT NULL
+"""
+
+_PICK_ORDER = ("active_ind DESC NULLS LAST, source_sys DESC NULLS LAST, account_start_date DESC NULLS LAST, "
+               "legal_title_1 DESC NULLS LAST, legal_title_2 DESC NULLS LAST, tax_id_type DESC NULLS LAST, "
+               "tax_id DESC NULLS LAST, branch_code DESC NULLS LAST, country DESC NULLS LAST")
+
+ACCOUNT_CURRENT_UPSERT_SQL = f"""
+SELECT account_id, active_ind, source_sys, account_start_date, legal_title_1, legal_title_2, tax_id_type,
+       tax_id, branch_code, country, load_date AS last_seen
+FROM accounts
+QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY load_date DESC, {_PICK_ORDER}) = 1
+"""
+
+ACCOUNT_HISTORY_SCD2_SQL = f"""
+WITH snaps AS (SELECT load_date, row_number() OVER (ORDER BY load_date) AS s FROM (SELECT DISTINCT load_date FROM accounts)),
+one AS (SELECT * FROM accounts QUALIFY row_number() OVER (PARTITION BY account_id, load_date ORDER BY {_PICK_ORDER}) = 1),
+x AS (SELECT one.*, snaps.s FROM one JOIN snaps USING (load_date)),
+m AS (SELECT *, CASE WHEN lag(s) OVER w IS NULL OR lag(s) OVER w <> s - 1
+                      OR lag(row(active_ind, source_sys, account_start_date, legal_title_1, legal_title_2, tax_id_type, tax_id, branch_code, country)) OVER w
+                         IS DISTINCT FROM row(active_ind, source_sys, account_start_date, legal_title_1, legal_title_2, tax_id_type, tax_id, branch_code, country)
+                 THEN 1 ELSE 0 END AS st
+      FROM x WINDOW w AS (PARTITION BY account_id ORDER BY s)),
+v AS (SELECT *, sum(st) OVER (PARTITION BY account_id ORDER BY s ROWS UNBOUNDED PRECEDING) AS ver FROM m),
+g AS (SELECT account_id, ver, min(s) AS first_s, max(s) AS last_s FROM v GROUP BY 1, 2)
+SELECT v.account_id, v.active_ind, v.source_sys, v.account_start_date, v.legal_title_1, v.legal_title_2,
+       v.tax_id_type, v.tax_id, v.branch_code, v.country, v.load_date AS valid_from, nx.load_date AS valid_to,
+       nx.load_date IS NULL AS is_current
+FROM g JOIN v ON v.account_id = g.account_id AND v.ver = g.ver AND v.s = g.first_s
+LEFT JOIN snaps nx ON nx.s = g.last_s + 1
+"""

@@ -294,3 +294,149 @@ def standardize_addresses(addresses: DataFrame) -> DataFrame:
         text.squeezed("country_of_address").alias("country_of_address"),
         "address_start_date",
     )
+
+
+# Reference SQL (DuckDB dialect, tables as views under their own names) stating
+# what each report returns; the test suite compares the jobs with it.
+
+BRANCH_COUNTRY_SUMMARY_SQL = """
+SELECT branch_code, upper(trim(country)) AS country,
+       count(DISTINCT account_id) AS accounts,
+       count(DISTINCT CASE WHEN active_ind = 1 THEN account_id END) AS active_accounts
+FROM accounts WHERE load_date = DATE '2026-10-03'
+GROUP BY 1, 2
+"""
+
+TITLE_COMPLETENESS_SQL = """
+WITH a AS (SELECT * FROM accounts WHERE load_date = DATE '2026-10-03' AND active_ind = 1),
+c AS (SELECT unnest(['both', 'line_1_only', 'line_2_only', 'none']) AS title_case)
+SELECT c.title_case, count(a.account_id) AS events
+FROM c LEFT JOIN a ON c.title_case = CASE
+    WHEN a.legal_title_1 IS NOT NULL AND a.legal_title_2 IS NOT NULL THEN 'both'
+    WHEN a.legal_title_1 IS NOT NULL THEN 'line_1_only'
+    WHEN a.legal_title_2 IS NOT NULL THEN 'line_2_only'
+    ELSE 'none' END
+GROUP BY 1
+"""
+
+TAX_ID_CONFLICTS_SQL = """
+SELECT tax_id, count(DISTINCT account_id) AS accounts, list(DISTINCT account_id ORDER BY account_id) AS account_ids
+FROM accounts WHERE load_date = DATE '2026-10-03' AND tax_id IS NOT NULL
+GROUP BY 1 HAVING count(DISTINCT account_id) >= 2
+"""
+
+PARTY_ACCOUNT_COUNTS_SQL = """
+SELECT party_id, count(*) AS links, count(DISTINCT account_id) AS accounts,
+       count(DISTINCT upper(trim(relation_type))) AS relation_types
+FROM parties WHERE load_date = DATE '2026-10-03' AND party_id IS NOT NULL
+GROUP BY 1
+"""
+
+MULTI_ADDRESS_PARTIES_SQL = """
+SELECT party_id, count(*) AS address_rows,
+       count(DISTINCT (address_line_1, address_line_2, city, postal_code, country_of_address, address_start_date)) AS distinct_addresses
+FROM party_address WHERE load_date = DATE '2026-10-03' AND party_id IS NOT NULL
+GROUP BY 1 HAVING count(*) >= 2
+"""
+
+PARTIES_WITHOUT_ADDRESS_SQL = """
+SELECT p.party_id, count(DISTINCT p.account_id) AS linked_accounts
+FROM parties p
+WHERE p.load_date = DATE '2026-10-03' AND p.party_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM party_address a WHERE a.load_date = DATE '2026-10-03' AND a.party_id = p.party_id)
+GROUP BY 1
+"""
+
+ORPHAN_PARTY_LINKS_SQL = """
+WITH s AS (SELECT account_id, bool_or(active_ind = 1) AS is_active FROM accounts
+           WHERE load_date = DATE '2026-10-03' GROUP BY 1)
+SELECT p.account_id, p.party_id, p.relation_type,
+       CASE WHEN p.account_id IS NULL THEN 'null_account'
+            WHEN s.account_id IS NULL THEN 'unknown_account'
+            ELSE 'inactive_account' END AS reason
+FROM parties p LEFT JOIN s ON p.account_id = s.account_id
+WHERE p.load_date = DATE '2026-10-03' AND (p.account_id IS NULL OR s.account_id IS NULL OR NOT coalesce(s.is_active, false))
+"""
+
+# Party entries per account as the events count them: each link times its
+# party's address rows, at least one.
+_ENTRIES_CTE = """
+n AS (SELECT party_id, count(*) AS n FROM party_address WHERE load_date = DATE '2026-10-03' AND party_id IS NOT NULL GROUP BY 1),
+e AS (SELECT p.account_id, sum(coalesce(n.n, 1)) AS entries, count(*) FILTER (WHERE n.n IS NULL) AS no_address
+      FROM parties p LEFT JOIN n ON p.party_id = n.party_id
+      WHERE p.load_date = DATE '2026-10-03' GROUP BY 1)
+"""
+
+LARGEST_PARTY_LISTS_SQL = f"""
+WITH {_ENTRIES_CTE},
+act AS (SELECT DISTINCT account_id FROM accounts WHERE load_date = DATE '2026-10-03' AND active_ind = 1),
+r AS (SELECT act.account_id, coalesce(e.entries, 0)::BIGINT AS party_entries FROM act LEFT JOIN e USING (account_id))
+SELECT CAST(row_number() OVER (ORDER BY party_entries DESC, account_id) AS INTEGER) AS rank, account_id, party_entries
+FROM r ORDER BY party_entries DESC, account_id LIMIT 100
+"""
+
+RECONCILE_COUNTS_SQL = f"""
+WITH {_ENTRIES_CTE},
+a AS (SELECT * FROM accounts WHERE load_date = DATE '2026-10-03'),
+act AS (SELECT DISTINCT account_id FROM a WHERE active_ind = 1),
+p AS (SELECT * FROM parties WHERE load_date = DATE '2026-10-03'),
+ev AS (SELECT e.entries, e.no_address FROM a LEFT JOIN e USING (account_id) WHERE a.active_ind = 1)
+SELECT * FROM (VALUES
+  ('accounts_read', (SELECT count(*) FROM a)),
+  ('accounts_active', (SELECT count(*) FROM a WHERE active_ind = 1)),
+  ('accounts_filtered', (SELECT count(*) FROM a WHERE active_ind IS DISTINCT FROM 1)),
+  ('links_read', (SELECT count(*) FROM p)),
+  ('links_orphaned', (SELECT count(*) FROM p WHERE account_id IS NULL OR account_id NOT IN (SELECT account_id FROM act))),
+  ('addresses_read', (SELECT count(*) FROM party_address WHERE load_date = DATE '2026-10-03')),
+  ('events', (SELECT count(*) FROM a WHERE active_ind = 1)),
+  ('events_without_party', (SELECT count(*) FROM ev WHERE entries IS NULL)),
+  ('party_entries', (SELECT coalesce(sum(entries), 0) FROM ev)),
+  ('entries_without_address', (SELECT coalesce(sum(no_address), 0) FROM ev)),
+  ('largest_party_list', (SELECT coalesce(max(entries), 0) FROM ev))
+) t(metric, value)
+"""
+
+DUPLICATE_ROWS_REPORT_SQL = """
+WITH g AS (
+  SELECT 'accounts' AS table_name, load_date, count(*) AS n FROM accounts
+    GROUP BY load_date, active_ind, account_id, source_sys, account_start_date, legal_title_1, legal_title_2,
+      tax_id_type, tax_id, branch_code, country
+  UNION ALL SELECT 'parties', load_date, count(*) FROM parties GROUP BY load_date, account_id, party_id, relation_type, relation_start_date
+  UNION ALL SELECT 'party_address', load_date, count(*) FROM party_address
+    GROUP BY load_date, party_id, address_line_1, address_line_2, city, postal_code, country_of_address, address_start_date)
+SELECT table_name, load_date, sum(n)::BIGINT AS rows, count(*) AS distinct_rows,
+       count(*) FILTER (WHERE n > 1) AS repeated_groups, (sum(n) - count(*))::BIGINT AS surplus_rows
+FROM g GROUP BY 1, 2
+"""
+
+LATEST_ACCOUNT_ROWS_SQL = """
+SELECT load_date, active_ind, account_id, source_sys, account_start_date, legal_title_1, legal_title_2,
+       tax_id_type, tax_id, branch_code, country
+FROM accounts
+QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY load_date DESC, active_ind DESC NULLS LAST,
+  source_sys DESC NULLS LAST, account_start_date DESC NULLS LAST, legal_title_1 DESC NULLS LAST,
+  legal_title_2 DESC NULLS LAST, tax_id_type DESC NULLS LAST, tax_id DESC NULLS LAST,
+  branch_code DESC NULLS LAST, country DESC NULLS LAST) = 1
+"""
+
+CODE_STANDARDIZATION_SQL = """
+WITH a AS (SELECT DISTINCT load_date, account_id, upper(trim(source_sys)) AS source_sys, upper(trim(country)) AS country FROM accounts)
+SELECT p.load_date, p.account_id, p.party_id, upper(trim(p.relation_type)) AS relation_type, a.source_sys, a.country
+FROM parties p LEFT JOIN a ON p.load_date = a.load_date AND p.account_id = a.account_id
+"""
+
+CONFLICTING_ACCOUNT_VERSIONS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM accounts)
+SELECT account_id, load_date, count(*) AS versions,
+  list_filter([
+    CASE WHEN count(DISTINCT row(active_ind)) > 1 THEN 'active_ind' END,
+    CASE WHEN count(DISTINCT row(source_sys)) > 1 THEN 'source_sys' END,
+    CASE WHEN count(DISTINCT row(account_start_date)) > 1 THEN 'account_start_date' END,
+    CASE WHEN count(DISTINCT row(legal_title_1)) > 1 THEN 'legal_title_1' END,
+    CASE WHEN count(DISTINCT row(legal_title_2)) > 1 THEN 'legal_title_2' END,
+    CASE WHEN count(DISTINCT row(tax_id_type)) > 1 THEN 'tax_id_type' END,
+    CASE WHEN count(DISTINCT row(tax_id)) > 1 THEN 'tax_id' END,
+    CASE WHEN count(DISTINCT row(branch_code)) > 1 THEN 'branch_code' END,
+    CASE WHEN count(DISTINCT row(country)) > 1 THEN 'country' END], lambda x: x IS NOT NULL) AS differing_columns
+FROM d GROUP BY 1, 2 HAVING count(*) >= 2
+"""

@@ -68,3 +68,10 @@ def stream_party_list_state(spark: SparkSession, root: str, folder: str | None =
         )
         run_available(writer, f"{folder}/checkpoint")
     return current_counts(spark, f"{folder}/counts")
+
+
+# Reference SQL (DuckDB dialect): the counts the stream converges to.
+STREAM_PARTY_LIST_STATE_SQL = """
+SELECT load_date, account_id, count(*) AS links, count(DISTINCT party_id) AS distinct_parties
+FROM parties WHERE account_id IS NOT NULL GROUP BY 1, 2
+"""

@@ -77,3 +77,15 @@ def stream_published_dedup(spark: SparkSession, root: str, folder: str | None =
         writer = first_delivery_stream(msgs).writeStream.format("parquet").option("path", f"{folder}/out")
         run_available(writer.outputMode("append"), f"{folder}/checkpoint")
     return spark.read.schema(FIRST).parquet(f"{folder}/out")
+
+
+# Reference SQL (DuckDB dialect): the first delivery of every valid event.
+STREAM_PUBLISHED_DEDUP_SQL = """
+WITH v AS (SELECT *, json_extract_string(msg_value, '$.eventHeader.eventIdentifier') AS event_id
+           FROM published_messages WHERE json_valid(msg_value) AND json_type(msg_value::JSON) = 'OBJECT')
+SELECT event_id, arg_min(msg_key, (published_at, kafka_partition, msg_offset)) AS msg_key,
+       arg_min(kafka_partition, (published_at, kafka_partition, msg_offset)) AS kafka_partition,
+       arg_min(msg_offset, (published_at, kafka_partition, msg_offset)) AS msg_offset,
+       min(published_at) AS published_at
+FROM v GROUP BY 1
+"""
