@@ -24,20 +24,30 @@ def account_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -
     )
 
 
+def stored_party_lists(spark: SparkSession, parties: DataFrame, addresses: DataFrame, folder: str) -> DataFrame:
+    """Party lists per (load date, account) built once and stored.
+
+    The static side of a stream-static join is re-evaluated for every
+    micro-batch; storing the nested lists turns that into a plain scan.
+    """
+    C.party_relations(parties, addresses, ["load_date"]).write.mode("overwrite").parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def streaming_contract_messages(
     accounts: DataFrame,
-    parties: DataFrame,
-    addresses: DataFrame,
+    relations: DataFrame,
     spec: EventSpec = EventSpec(),
     event_time: str | None = None,
 ) -> DataFrame:
-    """Keyed events for a stream of account rows, joined to static links and addresses.
+    """Keyed events for a stream of account rows, joined to stored party lists.
 
-    Each active row is joined (stream-static left join) to the party list of
-    its own load date, so the event equals the batch job's event for that date.
+    ``relations`` holds one ``partyRelations`` list per (load_date,
+    account_id).  Each active row is joined (stream-static left join) to the
+    list of its own load date, so the event equals the batch job's event for
+    that date.
     """
     active = accounts.where(F.col("active_ind") == 1)
-    relations = C.party_relations(parties, addresses, ["load_date"])
     contracts = C.contract_projection(active, ["load_date"])
     rows = contracts.join(relations, ["load_date", "account_id"], "left")
     events = to_events(
@@ -53,12 +63,9 @@ def stream_contract_events(spark: SparkSession, root: str, folder: str | None =
     Returns the sink's contents, ``(load_date, key, value)``.
     """
     folder = folder or run_folder(spark, "stream-contract-events")
+    relations = stored_party_lists(spark, load(spark, root, "parties"), load(spark, root, "party_address"), f"{folder}/party-lists")
     for _ in range(2):
-        msgs = streaming_contract_messages(
-            account_stream(spark, stream_path(table_path(root, "accounts"))),
-            load(spark, root, "parties"),
-            load(spark, root, "party_address"),
-        )
+        msgs = streaming_contract_messages(account_stream(spark, stream_path(table_path(root, "accounts"))), relations)
         writer = msgs.writeStream.format("parquet").option("path", f"{folder}/out").outputMode("append")
         run_available(writer, f"{folder}/checkpoint")
     return spark.read.schema(MESSAGE_SCHEMA).parquet(f"{folder}/out")
