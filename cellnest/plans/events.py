@@ -20,8 +20,10 @@ from cellnest.operators.envelope import (
 from cellnest.operators.nesting import nest
 from cellnest.plans import contracts as C
 from cellnest.plans.common import RUN_DATE, resolve_date
+from cellnest import schemas
 from cellnest.schemas import ADDRESS_FIELDS, event_schema
 from cellnest.sources.feeds import feed_source, load, read_accounts, read_addresses, read_parties
+from cellnest.sources.files import Source
 
 MESSAGE_LIMIT_BYTES = 1_048_576
 
@@ -74,8 +76,6 @@ def catalog_event_messages(
     spark: SparkSession, database: str, load_date: str | date | None = RUN_DATE, spec: EventSpec = EventSpec()
 ) -> DataFrame:
     """The main job reading ``accounts``, ``parties`` and ``party_address`` from a catalog database."""
-    from cellnest.sources.files import Source
-
     src = {name: Source(table=f"{database}.{name}") for name in ("accounts", "parties", "party_address")}
     return feed_event_messages(spark, src["accounts"], src["parties"], src["party_address"], load_date, spec)
 
@@ -84,9 +84,6 @@ def csv_event_messages(
     spark: SparkSession, folders: dict[str, str], load_date: str | date | None, spec: EventSpec = EventSpec()
 ) -> DataFrame:
     """The main job reading the three feeds from folders of headed CSV files under declared schemas."""
-    from cellnest import schemas
-    from cellnest.sources.files import Source
-
     src = {n: Source(path=folders[n], format="csv", schema=schemas.FEEDS[n]) for n in ("accounts", "parties", "party_address")}
     return feed_event_messages(spark, src["accounts"], src["parties"], src["party_address"], load_date, spec)
 
@@ -126,6 +123,11 @@ def relation_projection_rows(spark: SparkSession, root: str) -> DataFrame:
     return C.relation_projection(load(spark, root, "parties"))
 
 
+def address_projection_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Every address row as its party id plus one cell holding the six-field address."""
+    return C.address_projection(load(spark, root, "party_address"))
+
+
 def relation_address_rows(spark: SparkSession, root: str, load_date: str | date | None = RUN_DATE) -> DataFrame:
     """Links of one snapshot left-joined to that snapshot's addresses on party id."""
     d = resolve_date(spark, root, load_date)

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellnest import schemas
 from cellnest.functions import text
+from cellnest.operators import snapshots as S
 from cellnest.plans.common import RUN_DATE, active_account_ids, resolve_date
 from cellnest.plans.events import party_entry_counts
 from cellnest.sources.feeds import load
@@ -139,8 +140,6 @@ def largest_party_lists(
 
 
 def _top_order():
-    from pyspark.sql import Window
-
     return Window.orderBy(F.col("party_entries").desc(), F.col("account_id").asc())
 
 
@@ -223,27 +222,11 @@ def duplicate_rows_report(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def differing_columns(columns: list[str]) -> tuple[list[Column], Column]:
-    """Aggregates and an expression naming the columns whose values differ within a group.
-
-    ``min`` and ``max`` of a one-field struct compare nulls as values, so a
-    column differs exactly when they disagree.  One pass, no distinct expand.
-    """
-    aggs = []
-    for c in columns:
-        aggs.append(F.min(F.struct(c)).alias(f"_min_{c}"))
-        aggs.append(F.max(F.struct(c)).alias(f"_max_{c}"))
-    names = F.array_compact(
-        F.array(*[F.when(F.col(f"_min_{c}") != F.col(f"_max_{c}"), F.lit(c)) for c in columns])
-    )
-    return aggs, names
-
-
 def conflicting_account_versions(spark: SparkSession, root: str) -> DataFrame:
     """Accounts with two or more different rows in one snapshot, and which columns disagree."""
     acc = load(spark, root, "accounts").distinct()
     cols = [c for c in schemas.ACCOUNTS.fieldNames() if c not in ("account_id", "load_date")]
-    aggs, names = differing_columns(cols)
+    aggs, names = S.differing(cols)
     grouped = acc.groupBy("account_id", "load_date").agg(F.count("*").alias("versions"), *aggs)
     return grouped.where(F.col("versions") >= 2).select("account_id", "load_date", "versions", names.alias("differing_columns"))
 

@@ -128,14 +128,19 @@ def read_source(spark: SparkSession, source: Source, load_date: str | date | Non
 def json_scan(df: DataFrame, text_col: str, schema: T.StructType, into: str = "event") -> DataFrame:
     """Parse JSON text under a declared nested schema; omitted fields are null.
 
-    Adds ``valid``: true when the text is one complete JSON object.  Invalid
-    text gives a null ``into`` column.
+    Adds ``valid``: true when the text is one complete JSON object (a
+    corrupt-record field catches cut-off or malformed text in the same
+    parse).  Invalid text gives a null ``into`` column.
     """
-    parsed = F.from_json(F.col(text_col), schema, {"mode": "PERMISSIVE", "timeZone": "UTC"})
-    valid = F.coalesce(F.get_json_object(F.col(text_col), "$") .isNotNull(), F.lit(False)) & F.col(
-        text_col
-    ).rlike(r"^\s*\{")
-    return df.withColumn("valid", valid).withColumn(into, F.when(F.col("valid"), parsed))
+    with_corrupt = T.StructType(list(schema.fields) + [T.StructField("_corrupt_record", T.StringType())])
+    parsed = F.from_json(F.col(text_col), with_corrupt, {"mode": "PERMISSIVE", "timeZone": "UTC"})
+    out = df.withColumn("_p", parsed)
+    valid = F.col("_p").isNotNull() & F.col("_p._corrupt_record").isNull() & F.ltrim(F.col(text_col)).startswith("{")
+    return (
+        out.withColumn("valid", F.coalesce(valid, F.lit(False)))
+        .withColumn(into, F.when(F.col("valid"), F.col("_p").dropFields("_corrupt_record")))
+        .drop("_p")
+    )
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -194,3 +194,29 @@ def test_plan_has_no_python_and_no_nested_loop(spark, sf001):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "NestedLoop" not in plan and "CartesianProduct" not in plan
     assert "PushedFilters: [IsNotNull(active_ind), IsNotNull(load_date), EqualTo(active_ind,1)" in plan
+
+
+def test_text_does_not_depend_on_the_session_time_zone(spark, fixture_dirs):
+    utc, _ = messages(spark, fixture_dirs["plain"], "2024-01-31")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        ist, _ = messages(spark, fixture_dirs["plain"], "2024-01-31")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert ist == utc
+
+
+def test_repartitioned_inputs_give_the_same_events(spark, sf0001):
+    import re
+
+    from cellnest.plans.events import snapshot_inputs
+
+    def strip(v):
+        return re.sub(r'"(eventIdentifier|eventDateTime)":"[^"]*"', "-", v)
+
+    acc, par, adr = snapshot_inputs(spark, sf0001, "2026-10-03")
+    plain = sorted(strip(r.value) for r in C.contract_messages(C.contract_events(acc, par, adr)).collect())
+    shuffled = C.contract_events(acc.repartition(7), par.repartition(3, "party_id"), adr.repartition(5))
+    assert sorted(strip(r.value) for r in C.contract_messages(shuffled).collect()) == plain
+    assert len(plain) == acc.count()
