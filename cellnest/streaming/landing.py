@@ -28,7 +28,17 @@ def write_batch(batch: DataFrame, batch_id: int, folder: str) -> None:
 
     Output folders are keyed by the batch id and overwritten dynamically, so
     a batch replayed after a failure replaces its own output: no repeats.
+    The batch is persisted while its three feeds are judged, so its input is
+    read once.
     """
+    batch = batch.persist()
+    try:
+        _write_feeds(batch, batch_id, folder)
+    finally:
+        batch.unpersist()
+
+
+def _write_feeds(batch: DataFrame, batch_id: int, folder: str) -> None:
     for feed in schemas.FEEDS:
         judged = L.judge(batch, feed)
         out = (
