@@ -290,9 +290,13 @@ _ADDRESS_VALUE = (
     " coalesce(',\"addressStartDate\":\"' || strftime(address_start_date, '%Y-%m-%d') || '\"', ''), ',') || '}'"
 )
 _START = "'\"' || strftime(p.relation_start_date AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%g') || 'Z\"'"
-PARTY_RELATIONS_SQL = f"""
-WITH p AS (SELECT * FROM parties WHERE load_date = DATE '2026-10-03'),
-a AS (SELECT *, {_cell(_ADDRESS_VALUE)} AS cell FROM party_address WHERE load_date = DATE '2026-10-03'),
+
+
+def _party_lists(where_parties: str, where_addresses: str) -> str:
+    """Party lists per account as JSON text, one row per account among the links."""
+    return f"""
+p AS (SELECT * FROM parties WHERE {where_parties}),
+a AS (SELECT *, {_cell(_ADDRESS_VALUE)} AS cell FROM party_address WHERE {where_addresses}),
 j AS (
   SELECT p.account_id, p.party_id, p.relation_type, p.relation_start_date,
          a.address_line_1, a.address_line_2, a.city, a.postal_code, a.country_of_address, a.address_start_date,
@@ -301,11 +305,60 @@ j AS (
          ',"partyRelationshipType":' || {_cell("to_json(p.relation_type)")} ||
          ',"partyRelationStartDateTime":' || {_cell(_START)} ||
          coalesce(',"partyAddress":' || a.cell, '') || '}}' AS entry
-  FROM p LEFT JOIN a ON p.party_id = a.party_id)
-SELECT account_id, CAST(count(*) AS INTEGER) AS entries,
-       '[' || string_agg(entry, ',' ORDER BY party_id NULLS FIRST, relation_type NULLS FIRST,
-              relation_start_date NULLS FIRST, matched, address_line_1 NULLS FIRST, address_line_2 NULLS FIRST,
-              city NULLS FIRST, postal_code NULLS FIRST, country_of_address NULLS FIRST,
-              address_start_date NULLS FIRST) || ']' AS party_relations
-FROM j GROUP BY 1
+  FROM p LEFT JOIN a ON p.party_id = a.party_id),
+lists AS (
+  SELECT account_id, CAST(count(*) AS INTEGER) AS entries,
+         '[' || string_agg(entry, ',' ORDER BY party_id NULLS FIRST, relation_type NULLS FIRST,
+                relation_start_date NULLS FIRST, matched, address_line_1 NULLS FIRST, address_line_2 NULLS FIRST,
+                city NULLS FIRST, postal_code NULLS FIRST, country_of_address NULLS FIRST,
+                address_start_date NULLS FIRST) || ']' AS party_relations
+  FROM j GROUP BY 1)
 """
+
+
+PARTY_RELATIONS_SQL = (
+    "WITH "
+    + _party_lists("load_date = DATE '2026-10-03'", "load_date = DATE '2026-10-03'")
+    + "SELECT account_id, entries, party_relations FROM lists"
+)
+
+_TITLE = (
+    "'{\"contractTitleLineType\":\"{tag}\",\"contractTitleLine\":' || to_json({col}) || '}'"
+)
+_CONTRACT = (
+    "'{\"eventHeader\":{\"eventIdentifier\":\"-\",\"eventType\":\"Contract\",\"majorSchemaVersion\":1,"
+    "\"minorSchemaVersion\":0,\"eventDateTime\":\"-\"},\"keys\":[{\"keyField\":\"contractIdentifier\","
+    "\"keyValue\":' || to_json(c.account_id) || '}],\"payload\":{\"contractIdentifier\":' || "
+    + _cell("to_json(c.account_id)")
+    + " || ',\"sourceSystemIdentifier\":' || " + _cell("to_json(c.source_sys)")
+    + " || ',\"contactStartDateTime\":' || "
+    + _cell("'\"' || strftime(c.account_start_date AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%g') || 'Z\"'")
+    + " || ',\"contractTitle\":' || "
+    + _cell("'[' || concat_ws(',', CASE WHEN c.legal_title_1 IS NOT NULL THEN "
+            + _TITLE.replace("{tag}", "lgl_ttl_ln_1").replace("{col}", "c.legal_title_1")
+            + " END, CASE WHEN c.legal_title_2 IS NOT NULL THEN "
+            + _TITLE.replace("{tag}", "lgl_ttl_ln_2").replace("{col}", "c.legal_title_2")
+            + " END) || ']'")
+    + " || ',\"taxIdentifier\":' || "
+    + _cell("'{' || ltrim(coalesce(',\"taxIdType\":' || to_json(c.tax_id_type), '') || "
+            "coalesce(',\"taxId\":' || to_json(c.tax_id), ''), ',') || '}'")
+    + " || ',\"contractBranchCode\":' || " + _cell("to_json(c.branch_code)")
+    + " || ',\"contractCountry\":' || " + _cell("to_json(c.country)")
+    + " || coalesce(',\"partyRelations\":' || l.party_relations, '') || '}}'"
+)
+
+
+def _contract_events_sql(where: str) -> str:
+    return (
+        "WITH "
+        + _party_lists(where, where)
+        + f", c AS (SELECT * FROM accounts WHERE {where} AND active_ind = 1)\n"
+        + f"SELECT c.account_id AS key, {_CONTRACT} AS value FROM c LEFT JOIN lists l ON c.account_id = l.account_id"
+    )
+
+
+# The whole event text of the main job with the two free header fields
+# (eventIdentifier, eventDateTime) written as "-": for one load date, and
+# with every snapshot flowing through the joins together.
+CONTRACT_EVENTS_SQL = _contract_events_sql("load_date = DATE '2026-10-03'")
+CONTRACT_EVENTS_ALL_SNAPSHOTS_SQL = _contract_events_sql("TRUE")

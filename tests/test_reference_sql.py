@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from cellnest.plans import events, feeds, history, landing, network, published, reports
@@ -55,3 +57,19 @@ CASES = [
 def test_job_matches_reference_sql(spark, sf001, job, sql):
     df = job(spark, sf001)
     assert_same(df.collect(), sql_rows(sf001, sql))
+
+
+FREE_FIELDS = re.compile(r'"(eventIdentifier|eventDateTime)":"[^"]*"')
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (events.contract_event_messages, events.CONTRACT_EVENTS_SQL),
+        (events.contract_event_messages_all_snapshots, events.CONTRACT_EVENTS_ALL_SNAPSHOTS_SQL),
+    ],
+    ids=["one_date", "all_snapshots"],
+)
+def test_event_text_matches_reference_sql(spark, sf001, job, sql):
+    got = [(r.key, FREE_FIELDS.sub(r'"\1":"-"', r.value)) for r in job(spark, sf001).collect()]
+    assert_same(got, sql_rows(sf001, sql))
