@@ -19,9 +19,11 @@ def validate(lines: DataFrame, feeds: dict[str, T.StructType] | None = None) ->
     """Per feed and declared column: header mismatches, present, failed and missing values.
 
     Adds one ``_extra`` row per feed counting data lines with more fields
-    than declared.  One aggregate pass over the data lines per feed.
+    than declared.  One aggregate pass over the data lines and one over the
+    header lines per feed; both are stacked into rows and summed per column.
     """
     feeds = feeds or schemas.FEEDS
+    cols = ["position", "column_name", "declared_type", "header_mismatch_files", "present", "failed", "missing"]
     out = None
     for feed, schema in feeds.items():
         width = len(schema.fields)
@@ -37,30 +39,27 @@ def validate(lines: DataFrame, feeds: dict[str, T.StructType] | None = None) ->
                 F.count_if(present & ~ok).alias(f"failed_{i}"),
                 F.count_if(n <= i).alias(f"missing_{i}"),
             ]
-        counts = rows.agg(*aggs)
         heads = L.header_lines(lines.where(F.col("feed") == feed))
         head_aggs = [F.count_if(F.size("names") > width).alias("h_extra")]
         for i, f in enumerate(schema.fields):
             name = F.get(F.col("names"), i)
-            head_aggs.append(
-                F.count_if(name.isNull() | (F.lower(name) != F.lit(f.name.lower()))).alias(f"h_{i}")
-            )
-        hcounts = heads.agg(*head_aggs)
-        parts = []
-        for i, f in enumerate(schema.fields):
-            parts.append(
-                f"{i + 1}, '{f.name}', '{f.dataType.simpleString()}', h_{i}, present_{i}, failed_{i}, missing_{i}"
-            )
-        parts.append("CAST(NULL AS INT), '_extra', CAST(NULL AS STRING), h_extra, extra, 0L, 0L")
-        joined = _side_by_side(counts, hcounts)
-        rows_out = joined.select(
-            F.lit(feed).alias("feed"),
-            F.expr(
-                f"stack({len(parts)}, {', '.join(parts)}) AS (position, column_name, declared_type, "
-                "header_mismatch_files, present, failed, missing)"
-            ),
+            head_aggs.append(F.count_if(name.isNull() | (F.lower(name) != F.lit(f.name.lower()))).alias(f"h_{i}"))
+        ident = [(i + 1, f"'{f.name}'", f"'{f.dataType.simpleString()}'") for i, f in enumerate(schema.fields)]
+        extra = ("CAST(NULL AS INT)", "'_extra'", "CAST(NULL AS STRING)")
+        data_parts = [f"{p}, {c}, {t}, 0L, present_{i}, failed_{i}, missing_{i}" for i, (p, c, t) in enumerate(ident)]
+        data_parts.append(f"{', '.join(extra)}, 0L, extra, 0L, 0L")
+        head_parts = [f"{p}, {c}, {t}, h_{i}, 0L, 0L, 0L" for i, (p, c, t) in enumerate(ident)]
+        head_parts.append(f"{', '.join(extra)}, h_extra, 0L, 0L, 0L")
+        stack = "stack({n}, {parts}) AS (" + ", ".join(cols) + ")"
+        data_rows = rows.agg(*aggs).select(F.expr(stack.format(n=len(data_parts), parts=", ".join(data_parts))))
+        head_rows = heads.agg(*head_aggs).select(F.expr(stack.format(n=len(head_parts), parts=", ".join(head_parts))))
+        summed = (
+            data_rows.unionByName(head_rows)
+            .groupBy("position", "column_name", "declared_type")
+            .agg(*[F.sum(c).alias(c) for c in cols[3:]])
+            .select(F.lit(feed).alias("feed"), *cols)
         )
-        out = rows_out if out is None else out.unionByName(rows_out)
+        out = summed if out is None else out.unionByName(summed)
     return out.select(
         "feed",
         F.col("position").cast("int"),
@@ -70,11 +69,6 @@ def validate(lines: DataFrame, feeds: dict[str, T.StructType] | None = None) ->
     )
 
 
-def _side_by_side(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Place two one-row aggregates side by side (joined on a constant key)."""
-    return a.withColumn("_k", F.lit(1)).join(b.withColumn("_k", F.lit(1)), "_k").drop("_k")
-
-
 def inferred_checks(field: Column) -> dict[str, Column]:
     """Whether a non-empty field parses as each candidate type."""
     integer = field.rlike(L.INTEGER_SHAPE)
