@@ -192,3 +192,24 @@ def test_stream_ingest_equals_batch_decisions(spark, sf001):
 def test_upsert_is_idempotent(spark, sf001):
     once = Counter(tuple(r) for r in history.account_current_upsert(spark, sf001).collect())
     assert sum(once.values()) == len({k[0] for k in once})
+
+
+def test_entity_resolution_merges_only_corroborated_near_duplicates(spark, sf001):
+    ents = network.party_entity_resolution(spark, sf001).collect()
+    members = defaultdict(list)
+    for r in ents:
+        members[r.entity_id].append(r.party_id)
+    for eid, ps in members.items():
+        assert eid == min(ps)
+    assert all(r.entity_parties == len(members[r.entity_id]) for r in ents)
+    close = {(r.party_a, r.party_b) for r in network.near_duplicate_addresses(spark, sf001, threshold=0.8).collect()}
+    links = load(spark, sf001, "parties", RUN_DATE).where("party_id IS NOT NULL AND account_id IS NOT NULL").collect()
+    accounts = defaultdict(set)
+    for r in links:
+        accounts[r.party_id].add(r.account_id)
+    merged = [ps for ps in members.values() if len(ps) > 1]
+    for ps in merged:
+        for p in ps:
+            partners = [q for q in ps if q != p]
+            assert any((min(p, q), max(p, q)) in close for q in partners)
+    assert len(ents) == len({r.party_id for r in links})
