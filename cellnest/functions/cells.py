@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 INSERT = "INSERT"
 
@@ -46,10 +47,16 @@ def tagged(
 
     Lines whose value is null are left out; a surviving line keeps its own tag.
     All lines null gives an empty array, not null.  Empty or blank text is a
-    value and is kept.
+    value and is kept; values are text.  Built as a concatenation of zero-or-one-element arrays,
+    so the expression stays inside whole-stage code generation.
     """
+    entry_type = T.StructType([T.StructField(tag_field, T.StringType(), False), T.StructField(value_field, T.StringType())])
+    empty = F.array().cast(T.ArrayType(entry_type, False))
     parts = [
-        F.when(_col(c).isNotNull(), F.struct(F.lit(tag).alias(tag_field), _col(c).alias(value_field)))
+        F.when(
+            _col(c).isNotNull(),
+            F.array(F.struct(F.lit(tag).alias(tag_field), _col(c).cast("string").alias(value_field))),
+        ).otherwise(empty)
         for tag, c in lines
     ]
-    return F.array_compact(F.array(*parts))
+    return F.concat(*parts)
