@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +32,7 @@ def stored_party_lists(spark: SparkSession, parties: DataFrame, addresses: DataF
     The static side of a stream-static join is re-evaluated for every
     micro-batch; storing the nested lists turns that into a plain scan.
     """
-    C.party_relations(parties, addresses, ["load_date"]).write.mode("overwrite").parquet(folder)
+    C.party_relations(parties, addresses, ["load_date"]).write.parquet(folder)
     return spark.read.parquet(folder)
 
 
@@ -63,7 +65,8 @@ def stream_contract_events(spark: SparkSession, root: str, folder: str | None =
     Returns the sink's contents, ``(load_date, key, value)``.
     """
     folder = folder or run_folder(spark, "stream-contract-events")
-    relations = stored_party_lists(spark, load(spark, root, "parties"), load(spark, root, "party_address"), f"{folder}/party-lists")
+    lists = f"{folder}/party-lists-{uuid.uuid4().hex}"
+    relations = stored_party_lists(spark, load(spark, root, "parties"), load(spark, root, "party_address"), lists)
     for _ in range(2):
         msgs = streaming_contract_messages(account_stream(spark, stream_path(table_path(root, "accounts"))), relations)
         writer = msgs.writeStream.format("parquet").option("path", f"{folder}/out").outputMode("append")
