@@ -61,7 +61,7 @@ def address_changes(
 
 def _persist(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
     """Write a state table to the shared work folder and read it back, cutting the lineage."""
-    df.write.mode("overwrite").parquet(folder)
+    df.write.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
 
 
