@@ -362,3 +362,54 @@ def _contract_events_sql(where: str) -> str:
 # with every snapshot flowing through the joins together.
 CONTRACT_EVENTS_SQL = _contract_events_sql("load_date = DATE '2026-10-03'")
 CONTRACT_EVENTS_ALL_SNAPSHOTS_SQL = _contract_events_sql("TRUE")
+
+
+# Reference SQL (DuckDB dialect) of the struct-valued building blocks, with
+# cells as {operation, newValue, oldValue} structs.
+def _cell_struct(v: str) -> str:
+    return f"{{'operation': 'INSERT', 'newValue': {v}, 'oldValue': NULL}}"
+
+
+CHANGE_CELL_SQL = f"SELECT account_id, load_date, {_cell_struct('branch_code')} AS branch_cell FROM accounts"
+PACK_STRUCT_SQL = "SELECT account_id, load_date, {'taxIdType': tax_id_type, 'taxId': tax_id} AS tax FROM accounts"
+_TITLES = (
+    "list_filter([CASE WHEN legal_title_1 IS NOT NULL THEN {'contractTitleLineType': 'lgl_ttl_ln_1', "
+    "'contractTitleLine': legal_title_1} END, CASE WHEN legal_title_2 IS NOT NULL THEN "
+    "{'contractTitleLineType': 'lgl_ttl_ln_2', 'contractTitleLine': legal_title_2} END], lambda x: x IS NOT NULL)"
+)
+TAGGED_LINES_SQL = f"SELECT account_id, load_date, {_TITLES} AS titles FROM accounts"
+RELATION_PROJECTION_SQL = f"""
+SELECT account_id, party_id, {_cell_struct('party_id')} AS partyIdentifier,
+       {_cell_struct('relation_type')} AS partyRelationshipType,
+       {_cell_struct('relation_start_date')} AS partyRelationStartDateTime
+FROM parties
+"""
+ADDRESS_PROJECTION_SQL = f"""
+SELECT party_id, {_cell_struct("{'addressLine1': address_line_1, 'addressLine2': address_line_2, 'addressCity': city, "
+                              "'addressPostalCode': postal_code, 'addressCountry': country_of_address, "
+                              "'addressStartDate': address_start_date}")} AS partyAddress
+FROM party_address
+"""
+CONTRACT_PROJECTION_SQL = f"""
+SELECT account_id, {_cell_struct('account_id')} AS contractIdentifier,
+       {_cell_struct('source_sys')} AS sourceSystemIdentifier,
+       {_cell_struct('account_start_date')} AS contactStartDateTime,
+       {_cell_struct(_TITLES)} AS contractTitle,
+       {_cell_struct("{'taxIdType': tax_id_type, 'taxId': tax_id}")} AS taxIdentifier,
+       {_cell_struct('branch_code')} AS contractBranchCode,
+       {_cell_struct('country')} AS contractCountry
+FROM accounts
+"""
+EVENT_KEYS_SQL = """
+SELECT account_id, [{'keyField': 'contractIdentifier', 'keyValue': account_id}] AS keys
+FROM accounts WHERE load_date = DATE '2026-10-03' AND active_ind = 1
+"""
+NEST_CHILDREN_SQL = """
+SELECT party_id, CAST(count(*) AS INTEGER) AS address_count,
+       list({'address_line_1': address_line_1, 'address_line_2': address_line_2, 'city': city,
+             'postal_code': postal_code, 'country_of_address': country_of_address,
+             'address_start_date': address_start_date}
+            ORDER BY address_line_1 NULLS FIRST, address_line_2 NULLS FIRST, city NULLS FIRST,
+                     postal_code NULLS FIRST, country_of_address NULLS FIRST, address_start_date NULLS FIRST) AS addresses
+FROM party_address WHERE load_date = DATE '2026-10-03' GROUP BY 1
+"""

@@ -82,7 +82,7 @@ def stream_published_dedup(spark: SparkSession, root: str, folder: str | None =
 # Reference SQL (DuckDB dialect): the first delivery of every valid event.
 STREAM_PUBLISHED_DEDUP_SQL = """
 WITH v AS (SELECT *, json_extract_string(msg_value, '$.eventHeader.eventIdentifier') AS event_id
-           FROM published_messages WHERE json_valid(msg_value) AND json_type(msg_value::JSON) = 'OBJECT')
+           FROM published_messages WHERE CASE WHEN json_valid(msg_value) THEN json_type(msg_value) = 'OBJECT' ELSE false END)
 SELECT event_id, arg_min(msg_key, (published_at, kafka_partition, msg_offset)) AS msg_key,
        arg_min(kafka_partition, (published_at, kafka_partition, msg_offset)) AS kafka_partition,
        arg_min(msg_offset, (published_at, kafka_partition, msg_offset)) AS msg_offset,

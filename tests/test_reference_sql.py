@@ -40,6 +40,15 @@ CASES = [
     (events.contract_party_rows, events.CONTRACT_PARTY_JOIN_SQL),
     (events.attach_constant_rows, events.ATTACH_CONSTANTS_SQL),
     (events.party_relations_rows, events.PARTY_RELATIONS_SQL),
+    (events.change_cell_rows, events.CHANGE_CELL_SQL),
+    (events.pack_struct_rows, events.PACK_STRUCT_SQL),
+    (events.tagged_lines_rows, events.TAGGED_LINES_SQL),
+    (events.relation_projection_rows, events.RELATION_PROJECTION_SQL),
+    (events.address_projection_rows, events.ADDRESS_PROJECTION_SQL),
+    (events.contract_projection_rows, events.CONTRACT_PROJECTION_SQL),
+    (events.event_key_rows, events.EVENT_KEYS_SQL),
+    (events.addresses_per_party, events.NEST_CHILDREN_SQL),
+    (published.json_scan, published.JSON_SCAN_SQL),
     (feeds.active_accounts, feeds.READ_ACCOUNTS_SQL),
     (feeds.all_links, feeds.READ_PARTIES_SQL),
     (feeds.all_addresses, feeds.READ_ADDRESSES_SQL),
