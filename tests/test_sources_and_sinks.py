@@ -10,6 +10,7 @@ from collections import Counter
 import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cellnest import schemas
 from cellnest.plans import feeds, landing
@@ -133,3 +134,27 @@ def test_inferred_types_match_brute_force(spark, sf001):
                     break
             name = header[i] if header and len(header) > i else f"_c{i + 1}"
             assert got[(feed, i + 1)] == (name, want), (feed, i + 1)
+
+
+def test_inferred_csv_is_opt_in_and_loses_leading_zeros(spark, tmp_path):
+    path = tmp_path / "addr"
+    path.mkdir()
+    # Made-up rows for the test.
+    (path / "part-0.csv").write_text("party_id,postal_code\nP1,00150\nP2,34600\n", encoding="utf-8")
+    inferred = read_source(spark, Source(path=str(path), format="csv"))
+    assert dict(inferred.dtypes)["postal_code"] == "int"
+    assert sorted(r.postal_code for r in inferred.collect()) == [150, 34600]
+    declared = read_source(spark, Source(path=str(path), format="csv", schema=T.StructType.fromDDL("party_id string, postal_code string")))
+    assert sorted(r.postal_code for r in declared.collect()) == ["00150", "34600"]
+
+
+def test_topic_settings_keep_credentials_out_of_sight():
+    from cellnest.sinks.topic import TopicSettings, environment_topic
+
+    # Made-up credentials for the test.
+    s = TopicSettings(bootstrap_servers="broker:9092", api_key="k-123", api_secret="s-456")
+    opts = s.writer_options()
+    assert opts["kafka.bootstrap.servers"] == "broker:9092"
+    assert "s-456" in opts["kafka.sasl.jaas.config"] and opts["kafka.security.protocol"] == "SASL_SSL"
+    assert "s-456" not in repr(s) and "k-123" not in repr(s)
+    assert environment_topic("PROD") == "contract-events-prod"
