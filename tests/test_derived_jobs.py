@@ -213,3 +213,20 @@ def test_entity_resolution_merges_only_corroborated_near_duplicates(spark, sf001
             partners = [q for q in ps if q != p]
             assert any((min(p, q), max(p, q)) in close for q in partners)
     assert len(ents) == len({r.party_id for r in links})
+
+
+def test_envelope_is_the_event_without_party_lists(spark, sf001):
+    full = Counter()
+    for r in events.contract_event_messages(spark, sf001).collect():
+        head = fixed(r.value).split(',"partyRelations":', 1)[0]
+        full[(r.key, head if head.endswith("}}") else head + "}}")] += 1
+    env = Counter((r.account_id, fixed(r.event)) for r in events.event_envelope_rows(spark, sf001).collect())
+    assert env == full
+
+
+def test_header_laws(spark, sf001):
+    rows = events.event_header_rows(spark, sf001).collect()
+    assert len({r.eventIdentifier for r in rows}) == len(rows)
+    assert len({r.eventDateTime for r in rows}) == 1
+    assert re.fullmatch(r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\+0000", rows[0].eventDateTime)
+    assert {(r.eventType, r.majorSchemaVersion, r.minorSchemaVersion) for r in rows} == {("Contract", 1, 0)}
