@@ -54,3 +54,21 @@ def test_set_changes_are_one_sided_tuples(spark, old, new):
     got = {(r.k, r.v, r.change) for r in S.set_changes(spark.createDataFrame(old, schema), spark.createDataFrame(new, schema), ["k", "v"]).collect()}
     want = {(*t, "ADDED") for t in set(new) - set(old)} | {(*t, "REMOVED") for t in set(old) - set(new)}
     assert got == want
+
+
+@SLOW
+@given(st.lists(st.tuples(keys, values, st.integers(min_value=0, max_value=3)), max_size=25))
+def test_nest_orders_by_named_fields_nulls_first(spark, rows):
+    from pyspark.sql import functions as F
+
+    from cellnest.operators.nesting import nest
+
+    df = spark.createDataFrame(rows, "g string, v string, n int").withColumn("m", F.create_map(F.lit("n"), F.col("n")))
+    out = nest(df, "g", F.struct("v", "n", "m"), "items", order=["v", "n"]).collect()
+    got = {r.g: [(i.v, i.n) for i in r["items"]] for r in out}
+    want: dict = {}
+    for g, v, n in rows:
+        want.setdefault(g, []).append((v, n))
+    for g in want:
+        want[g].sort(key=lambda t: (t[0] is not None, t[0] or "", t[1]))
+    assert got == want
