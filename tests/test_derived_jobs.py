@@ -230,3 +230,45 @@ def test_header_laws(spark, sf001):
     assert len({r.eventDateTime for r in rows}) == 1
     assert re.fullmatch(r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\+0000", rows[0].eventDateTime)
     assert {(r.eventType, r.majorSchemaVersion, r.minorSchemaVersion) for r in rows} == {("Contract", 1, 0)}
+
+
+def standard_text(v):
+    return None if v is None else re.sub(" {2,}", " ", v.strip(" ")).upper()
+
+
+def standard_street(v):
+    v = standard_text(v)
+    if v is None:
+        return None
+    return re.sub(r"(^|\s)ST\.?$", r"\1STREET", re.sub(r"(^|\s)RD\.?$", r"\1ROAD", v))
+
+
+def standard_postal(v):
+    if v is None:
+        return None
+    t = v.strip(" ")
+    return t.zfill(5) if re.fullmatch(r"[0-9]{1,4}", t) else t
+
+
+def test_address_standardization_matches_brute_force_and_is_idempotent(spark, sf001):
+    from cellnest.plans.reports import standardize_addresses
+
+    raw = load(spark, sf001, "party_address")
+    want = Counter(
+        (r.load_date, r.party_id, standard_street(r.address_line_1), standard_text(r.address_line_2),
+         standard_text(r.city), standard_postal(r.postal_code), standard_text(r.country_of_address), r.address_start_date)
+        for r in raw.collect()
+    )
+    once = standardize_addresses(raw)
+    assert Counter(tuple(r) for r in once.collect()) == want
+    assert Counter(tuple(r) for r in standardize_addresses(once).collect()) == want
+
+
+def test_event_sizes_are_the_message_byte_lengths(spark, sf001):
+    sizes = Counter((r.key, r.value_bytes, r.party_entries, r.over_limit) for r in events.event_size_report(spark, sf001).collect())
+    want = Counter()
+    for r in events.contract_event_messages(spark, sf001).collect():
+        n = len(r.value.encode("utf-8"))
+        entries = r.value.count('"partyIdentifier":')
+        want[(r.key, n, entries, n > 1_048_576)] += 1
+    assert sizes == want
