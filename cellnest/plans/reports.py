@@ -423,3 +423,23 @@ SELECT account_id, load_date, count(*) AS versions,
     CASE WHEN count(DISTINCT row(country)) > 1 THEN 'country' END], lambda x: x IS NOT NULL) AS differing_columns
 FROM d GROUP BY 1, 2 HAVING count(*) >= 2
 """
+
+# DuckDB's upper() uses simple case mapping; text with letters whose upper case
+# is longer (such as the sharp s) would need full mapping, as the job applies.
+ADDRESS_STANDARDIZATION_SQL = r"""
+WITH s AS (
+  SELECT load_date, party_id,
+         upper(regexp_replace(trim(address_line_1, ' '), ' {2,}', ' ', 'g')) AS l1,
+         upper(regexp_replace(trim(address_line_2, ' '), ' {2,}', ' ', 'g')) AS address_line_2,
+         upper(regexp_replace(trim(city, ' '), ' {2,}', ' ', 'g')) AS city,
+         trim(postal_code, ' ') AS pc,
+         upper(regexp_replace(trim(country_of_address, ' '), ' {2,}', ' ', 'g')) AS country_of_address,
+         address_start_date
+  FROM party_address)
+SELECT load_date, party_id,
+       regexp_replace(regexp_replace(l1, '(^|\s)RD\.?$', '\1ROAD'), '(^|\s)ST\.?$', '\1STREET') AS address_line_1,
+       address_line_2, city,
+       CASE WHEN regexp_full_match(pc, '[0-9]{1,4}') THEN lpad(pc, 5, '0') ELSE pc END AS postal_code,
+       country_of_address, address_start_date
+FROM s
+"""

@@ -24,6 +24,7 @@ CASES = [
     (reports.duplicate_rows_report, reports.DUPLICATE_ROWS_REPORT_SQL),
     (reports.latest_account_rows, reports.LATEST_ACCOUNT_ROWS_SQL),
     (reports.code_standardization, reports.CODE_STANDARDIZATION_SQL),
+    (reports.address_standardization, reports.ADDRESS_STANDARDIZATION_SQL),
     (reports.conflicting_account_versions, reports.CONFLICTING_ACCOUNT_VERSIONS_SQL),
     (history.account_snapshot_diff, history.DATASET_DIFF_SQL),
     (history.party_link_changes, history.PARTY_LINK_CHANGES_SQL),
