@@ -413,3 +413,15 @@ SELECT party_id, CAST(count(*) AS INTEGER) AS address_count,
                      postal_code NULLS FIRST, country_of_address NULLS FIRST, address_start_date NULLS FIRST) AS addresses
 FROM party_address WHERE load_date = DATE '2026-10-03' GROUP BY 1
 """
+
+# Message sizes: the id (36 characters) and time (24 characters) replace the
+# two "-" placeholders of the reference text, adding 58 bytes.
+EVENT_SIZE_REPORT_SQL = (
+    "WITH "
+    + _party_lists("load_date = DATE '2026-10-03'", "load_date = DATE '2026-10-03'")
+    + ", c AS (SELECT * FROM accounts WHERE load_date = DATE '2026-10-03' AND active_ind = 1),\n"
+    + f"v AS (SELECT c.account_id AS key, {_CONTRACT} AS value, coalesce(l.entries, 0) AS entries "
+    + "FROM c LEFT JOIN lists l ON c.account_id = l.account_id)\n"
+    + "SELECT key, (octet_length(encode(value)) + 58)::BIGINT AS value_bytes, entries::BIGINT AS party_entries, "
+    + "octet_length(encode(value)) + 58 > 1048576 AS over_limit FROM v"
+)

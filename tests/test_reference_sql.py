@@ -41,6 +41,7 @@ CASES = [
     (events.contract_party_rows, events.CONTRACT_PARTY_JOIN_SQL),
     (events.attach_constant_rows, events.ATTACH_CONSTANTS_SQL),
     (events.party_relations_rows, events.PARTY_RELATIONS_SQL),
+    (events.event_size_report, events.EVENT_SIZE_REPORT_SQL),
     (events.change_cell_rows, events.CHANGE_CELL_SQL),
     (events.pack_struct_rows, events.PACK_STRUCT_SQL),
     (events.tagged_lines_rows, events.TAGGED_LINES_SQL),
