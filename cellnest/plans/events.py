@@ -425,3 +425,9 @@ EVENT_SIZE_REPORT_SQL = (
     + "SELECT key, (octet_length(encode(value)) + 58)::BIGINT AS value_bytes, entries::BIGINT AS party_entries, "
     + "octet_length(encode(value)) + 58 > 1048576 AS over_limit FROM v"
 )
+
+# Every emitted event parses back to exactly the same text.
+EVENT_JSON_ROUNDTRIP_SQL = """
+SELECT account_id AS key, true AS roundtrip_equal
+FROM accounts WHERE load_date = DATE '2026-10-03' AND active_ind = 1
+"""

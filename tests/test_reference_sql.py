@@ -42,6 +42,7 @@ CASES = [
     (events.attach_constant_rows, events.ATTACH_CONSTANTS_SQL),
     (events.party_relations_rows, events.PARTY_RELATIONS_SQL),
     (events.event_size_report, events.EVENT_SIZE_REPORT_SQL),
+    (events.event_json_roundtrip, events.EVENT_JSON_ROUNDTRIP_SQL),
     (events.change_cell_rows, events.CHANGE_CELL_SQL),
     (events.pack_struct_rows, events.PACK_STRUCT_SQL),
     (events.tagged_lines_rows, events.TAGGED_LINES_SQL),
