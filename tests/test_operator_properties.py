@@ -72,3 +72,44 @@ def test_nest_orders_by_named_fields_nulls_first(spark, rows):
     for g in want:
         want[g].sort(key=lambda t: (t[0] is not None, t[0] or "", t[1]))
     assert got == want
+
+
+def union_find_components(edges, nodes):
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a, p in edges:
+        ra, rp = find(("a", a)), find(("p", p))
+        if ra != rp:
+            parent[ra] = rp
+    groups: dict = {}
+    for a in nodes:
+        groups.setdefault(find(("a", a)), []).append(a)
+    return {a: min(g) for g in groups.values() for a in g}
+
+
+def test_components_of_a_long_chain(spark):
+    from cellnest.operators.graph import bipartite_components
+
+    n = 150
+    edges = [(f"a{i:04d}", f"p{i}") for i in range(n)] + [(f"a{i + 1:04d}", f"p{i}") for i in range(n)]
+    out = bipartite_components(spark, spark.createDataFrame(edges, "a string, p string"), "a", "p").collect()
+    assert {r.component for r in out} == {"a0000"} and len(out) == n + 1
+
+
+@SLOW
+@given(st.lists(st.tuples(st.sampled_from([f"a{i}" for i in range(12)]), st.sampled_from([f"p{i}" for i in range(8)])), max_size=25))
+def test_components_equal_union_find(spark, edges):
+    from cellnest.operators.graph import bipartite_components
+
+    nodes = sorted({f"a{i}" for i in range(12)})
+    e = spark.createDataFrame(edges or [("a0", "p0")][:0], "a string, p string")
+    n = spark.createDataFrame([(x,) for x in nodes], "a string")
+    got = {r.a: r.component for r in bipartite_components(spark, e, "a", "p", nodes=n).collect()}
+    assert got == union_find_components(edges, nodes)
