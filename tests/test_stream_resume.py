@@ -50,3 +50,38 @@ def test_event_stream_resumes_with_new_account_files(spark, sf001, tmp_path):
         for r in events.contract_event_messages(spark, sf001, d).collect():
             want[(d, r.key, FREE.sub("-", r.value))] += 1
     assert got == want
+
+
+def test_landing_stream_resumes_with_new_files(spark, sf001, tmp_path):
+    from cellnest.plans import landing
+    from cellnest.sources import landing as L
+    from cellnest.streaming import landing as stream_landing
+
+    root, work = str(tmp_path / "feeds"), str(tmp_path / "work")
+    lines = spark.read.parquet(f"{sf001}/landing_lines.parquet")
+    first = lines.where(F.col("feed") == "accounts")
+    rest = lines.where(F.col("feed") != "accounts")
+    path = f"{root}/landing_lines.parquet"
+    first.write.parquet(path)
+    stream_landing.stream_landing_ingest(spark, root, work).collect()
+    rest.write.mode("append").parquet(path)
+    got = Counter(tuple(r) for r in stream_landing.stream_landing_ingest(spark, root, work).collect())
+    want = Counter()
+    for feed in ("accounts", "parties", "party_address"):
+        for r in L.judge(landing.landing_lines(spark, sf001), feed).collect():
+            want[(r.feed, r.file_name, r.line_no, r.accepted, r.load_date if r.accepted else None)] += 1
+    assert got == want
+
+
+def test_dedup_stream_resumes_with_new_files(spark, sf001, tmp_path):
+    from cellnest.streaming import published as stream_published
+
+    root, work = str(tmp_path / "feeds"), str(tmp_path / "work")
+    msgs = spark.read.parquet(f"{sf001}/published_messages.parquet")
+    cut = msgs.agg(F.percentile_approx("published_at", 0.5)).first()[0]
+    path = f"{root}/published_messages.parquet"
+    msgs.where(F.col("published_at") <= cut).write.parquet(path)
+    stream_published.stream_published_dedup(spark, root, work).collect()
+    msgs.where(F.col("published_at") > cut).write.mode("append").parquet(path)
+    got = stream_published.stream_published_dedup(spark, root, work).collect()
+    assert_same(got, sql_rows(sf001, stream_published.STREAM_PUBLISHED_DEDUP_SQL))
