@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -40,8 +40,8 @@ INDEX_BITS = 17
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
-@cache
-def _letters() -> np.ndarray:
+@lru_cache(maxsize=1)
+def letter_table() -> np.ndarray:
     """For every code point its lower-case letter, or a blank if it isn't a letter."""
     table = np.full(0x110000, BLANK, np.uint32)
     for code in range(0x110000):
@@ -51,9 +51,9 @@ def _letters() -> np.ndarray:
     return table
 
 
-def letters_of(text: str) -> np.ndarray:
+def letters_of(text: str, table: np.ndarray) -> np.ndarray:
     """The text's words as code points: lower-case letters, one blank before, between and after words."""
-    codes = _letters()[np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)]
+    codes = table[np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)]
     letter = codes != BLANK
     # Of other characters, only one right after a letter stays, as the blank that ends the word.
     ends = np.concatenate(([False], letter[:-1])) if len(letter) else letter
@@ -113,6 +113,7 @@ class Model:
     log_backoff: list[HashTable]
     unseen: float
     limit: np.ndarray
+    letters: np.ndarray
     temperature: float = 1.0
 
     def log_likelihood(self, codes: np.ndarray) -> np.ndarray:
@@ -133,7 +134,7 @@ class Model:
         """Cross-entropy per character in each language, and the number of characters; 0 without letters."""
         total, characters = np.zeros(len(self.languages)), 0
         for start in range(0, len(text), PIECE):
-            codes = letters_of(text[start : start + PIECE])
+            codes = letters_of(text[start : start + PIECE], self.letters)
             if len(codes) > 1:
                 total += self.log_likelihood(codes)
                 characters += len(codes) - 1
@@ -163,7 +164,7 @@ def _kneser_ney(texts: list[str], order: int) -> tuple[list[Counts], float]:
     number of different characters that precede them; those at a word's start
     have no predecessor and keep their counts.
     """
-    codes = letters_of("\n".join(texts))
+    codes = letters_of("\n".join(texts), letter_table())
     since = _since_blank(codes)
     grams = [g[1:] for g in _grams(codes, since, order)]
     since = since[1:]
@@ -199,16 +200,16 @@ def fit(samples: dict[str, list[str]], order: int = ORDER) -> Model:
     """Fit one model per language on its texts."""
     languages, learned, held = [], [], []
     for language in sorted(samples):
-        texts = [t for t in samples[language] if len(letters_of(t)) > 1]
+        texts = [t for t in samples[language] if len(letters_of(t, letter_table())) > 1]
         if not texts:
             continue
         held.append(texts[::CALIBRATE_EVERY])
         languages.append(language)
         learned.append(_kneser_ney([t for i, t in enumerate(texts) if i % CALIBRATE_EVERY] or texts, order))
     if not languages:
-        return Model([], [], [], 0.0, np.zeros(0))
+        return Model([], [], [], 0.0, np.zeros(0), letter_table())
     unseen = min(lowest for _, lowest in learned)
-    model = Model(languages, [], [], unseen, np.full(len(languages), np.inf))
+    model = Model(languages, [], [], unseen, np.full(len(languages), np.inf), letter_table())
     for k in range(order):
         own = [counts[k] for counts, _ in learned]
         heads = np.unique(np.concatenate([c.heads for c in own]))
