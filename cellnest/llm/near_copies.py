@@ -5,8 +5,8 @@ differ in at most ``d`` shingles, so when the hash range is cut into more than
 ``d`` parts, they agree completely on some part.  What a set holds in each part
 is hashed into a tile key, and only sets that meet in a tile are compared:
 
-1. every set of a tile is compared with one hub of the tile, which is linear in
-   the tile's size and joins most copies into groups;
+1. every set of a tile is compared with hubs of its tiles, which is linear in
+   the tiles' sizes and joins most copies into groups;
 2. sets of different groups that still share a tile are compared by bitmaps: the
    differing bits bound the overlap from above;
 3. what passes is settled by intersecting the sorted shingle arrays.
@@ -297,31 +297,48 @@ def _tile_members(sets: DataFrame, like: Likeness) -> DataFrame:
     return sets.select("key", "grams").mapInArrow(run, "key binary, band long, n long, bits array<long>, tiles array<long>")
 
 
-def _open_pairs(members: DataFrame, roots: DataFrame, like: Likeness) -> DataFrame:
+def _allowed(like: Likeness) -> Column:
+    """Whether sizes and bitmaps of the sets ``a`` and ``b`` leave room for enough overlap."""
+    differ = F.aggregate(
+        F.zip_with("a.bits", "b.bits", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n
+    )
+    return (100 * F.least("a.n", "b.n") >= like.percent * F.greatest("a.n", "b.n")) & (
+        differ * (100 + like.percent) <= (F.col("a.n") + F.col("b.n")) * (100 - like.percent)
+    )
+
+
+def _other_hubs(pairs: DataFrame, members: DataFrame, like: Likeness) -> DataFrame:
+    """Those of the pairs ``(a, b)`` that are still in different groups and that their bitmaps allow to be linked."""
+    one, two = members.alias("a"), members.alias("b")
+    met = pairs.join(one, F.col("left") == F.col("a.key")).join(two, (F.col("right") == F.col("b.key")) & (F.col("a.band") == F.col("b.band")))
+    return met.where((F.col("a.root") != F.col("b.root")) & _allowed(like)).select(F.col("left").alias("a"), F.col("right").alias("b")).distinct()
+
+
+def _grouped(members: DataFrame, links: DataFrame) -> DataFrame:
+    """``members`` with ``root``, the group that the links put each set into."""
+    roots = connected(links).select(F.col("node").alias("key"), "root")
+    return members.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
+
+
+def _open_pairs(grouped: DataFrame, like: Likeness) -> DataFrame:
     """Pairs of sets in different groups that share a tile and that their bitmaps allow to be linked."""
-    grouped = members.join(roots.select(F.col("node").alias("key"), "root"), "key", "left").withColumn("root", F.coalesce("root", "key"))
     rows = grouped.select("key", "band", "root", F.explode("tiles").alias("tile"))
     mixed = rows.groupBy("tile").agg(F.min("root").alias("_low"), F.max("root").alias("_high")).where(F.col("_low") != F.col("_high"))
     rows = stored(rows.join(mixed.select("tile"), "tile", "left_semi"), "open-tiles")
     # Every pair has a member outside the tile's main group: those go to all blocks of the tile, the others to one.
     tiles = rows.groupBy("tile").agg(F.mode("root").alias("main"), F.ceil(F.count("*") / TILE_ROWS).alias("blocks"))
-    bits = members.select("key", "band", "n", "bits")
+    bits = grouped.select("key", "band", "n", "bits")
     rows = rows.join(tiles, "tile").join(bits, ["key", "band"])
     block = F.pmod(F.xxhash64("key"), F.col("blocks"))
     a = rows.where(F.col("root") != F.col("main")).withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).alias("a")
     b = rows.withColumn("block", block).alias("b")
-    sizes = F.col("a.n") + F.col("b.n")
-    differ = F.aggregate(
-        F.zip_with("a.bits", "b.bits", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n
-    )
     once = (F.col("b.root") == F.col("b.main")) | (F.col("a.root") < F.col("b.root"))
     met = (
         (F.col("a.tile") == F.col("b.tile"))
         & (F.col("a.block") == F.col("b.block"))
         & (F.col("a.root") != F.col("b.root"))
         & once
-        & (100 * F.least("a.n", "b.n") >= like.percent * F.greatest("a.n", "b.n"))
-        & (differ * (100 + like.percent) <= sizes * (100 - like.percent))
+        & _allowed(like)
     )
     return a.join(b, met).select(F.col("a.key").alias("a"), F.col("b.key").alias("b")).distinct()
 
@@ -337,15 +354,17 @@ def near_copies(docs: DataFrame, like: Likeness | None = None) -> DataFrame:
     pairs = stored(hub_pairs(docs, like), "hub-pairs")
     nodes = pairs.select(F.explode(F.array("hub", "node")).alias("node")).distinct()
     candidates = stored(_candidate_sets(docs, nodes, like), "candidate-sets")
-    # One hub for each set is enough here; what it misses is compared in the second step.
-    first = pairs.groupBy("node").agg(F.min("hub").alias("hub"))
     by_node = candidates.select("node", "key")
-    named = first.join(by_node.withColumnRenamed("key", "b"), "node").drop("node")
-    named = named.join(by_node.select(F.col("node").alias("hub"), F.col("key").alias("a")), "hub").select("a", "b")
-    links = stored(_linked(named, candidates, like), "links")
+    named = pairs.join(by_node.withColumnRenamed("key", "right"), "node").drop("node")
+    named = stored(named.join(by_node.select(F.col("node").alias("hub"), F.col("key").alias("left")), "hub").drop("hub"), "named-pairs")
     members = stored(_tile_members(candidates, like), "tile-members")
-    open_pairs = _open_pairs(members, connected(links), like)
-    roots = connected(links.union(_linked(open_pairs, candidates, like)))
+    # Each set meets one hub first, then only such other hubs as are not in its group yet, and last all that remain.
+    first = named.groupBy(F.col("right").alias("b")).agg(F.min("left").alias("a"))
+    links = stored(_linked(first, candidates, like), "links")
+    others = _other_hubs(named, _grouped(members, links), like)
+    links = stored(links.union(_linked(others, candidates, like)), "links")
+    rest = _open_pairs(_grouped(members, links), like)
+    roots = connected(links.union(_linked(rest, candidates, like)))
     return _components(sets, roots)
 
 
