@@ -1,9 +1,9 @@
 """Near-duplicate documents: an exact Jaccard join of word n-gram sets, and its connected groups.
 
-Sets of similar size share a band.  All pairs of a band that are similar enough
-differ in at most ``d`` shingles, so when the hash range is cut into more than
-``d`` parts, they agree completely on some part.  What a set holds in each part
-is hashed into a tile key, and only sets that meet in a tile are compared:
+Sets of similar size share a band, and those that also share a run of minimum
+hashes meet in a tile.  Each set has so many runs that a pair which is just
+similar enough misses all common tiles with a chance of one in a billion.  Only
+sets that meet in a tile are compared:
 
 1. every set of a tile is compared with hubs of its tiles, which is linear in
    the tiles' sizes and joins most copies into groups;
@@ -11,8 +11,8 @@ is hashed into a tile key, and only sets that meet in a tile are compared:
    differing bits bound the overlap from above;
 3. what passes is settled by intersecting the sorted shingle arrays.
 
-No pair of similar sets is missed, and no pair is listed whose sets are in one
-group already.
+No pair is listed whose sets are in one group already, so a family of thousands of
+near copies costs about as many comparisons as it has members.
 """
 
 from __future__ import annotations
@@ -35,6 +35,9 @@ TILE_ROWS = 2_000
 FILTER_BITS = 1 << 27
 BLOCK_BITS = 1 << 15
 TEXT_PIECE = 1 << 20
+# Chance that a pair right at the threshold shares no tile, and the most runs and hashes spent on it.
+MISSED = 1e-9
+MOST_RUNS, MOST_HASHES = 40, 170
 _M1, _M2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
 
@@ -93,36 +96,41 @@ class Likeness:
             same += 1
         edges = [1, same + 1]
         while edges[-1] < 1 << 40:
-            edges.append(max(edges[-1] + 1, edges[-1] * 7 // 5))
+            edges.append(2 * edges[-1])
         return edges
 
-    def bands(self, size: int) -> list[tuple[int, int, int]]:
-        """``(band, parts, bitmap bits)`` of each band in which a set of this size meets larger or equal partners."""
-        found = []
+    @cached_property
+    def _seeds(self) -> np.ndarray:
+        """Seeds of the minimum hashes: one row for each run, as long as the limits allow."""
+        fitting = []
+        for length in range(1, 20):
+            runs = int(np.ceil(np.log(MISSED) / np.log1p(-((self.percent / 100) ** length)))) if self.percent < 100 else 1
+            if runs <= MOST_RUNS and runs * length <= MOST_HASHES or length == 1:
+                fitting.append((runs, length))
+        runs, length = fitting[-1]
+        return _mix(np.arange(1, runs * length + 1, dtype=np.uint64) * _M1).reshape(runs, length)
+
+    def bands(self, size: int) -> list[tuple[int, int]]:
+        """``(band, bitmap bits)`` of each band in which a set of this size meets larger or equal partners."""
         low = int(np.searchsorted(self._edges, size, "right")) - 1
-        for band in range(low, int(np.searchsorted(self._edges, 100 * size // self.percent, "right"))):
-            most = self.most_different(2 * (self._edges[band + 1] - 1))
-            if most:
-                # Two parts more than differences: linked sets agree on two parts at least.
-                found.append((band, most + 2, max(64, 1 << (8 * most).bit_length())))
-        return found
+        high = int(np.searchsorted(self._edges, 100 * size // self.percent, "right"))
+        most = [(band, self.most_different(2 * (self._edges[band + 1] - 1))) for band in range(low, high)]
+        return [(band, max(64, 1 << (8 * m).bit_length())) for band, m in most if m]
 
     def tile_keys(self, grams: np.ndarray) -> list[tuple[int, int, np.ndarray]]:
-        """``(band, bitmap bits, keys)``: hashes of what the set holds in each part of the hash range."""
-        out = []
-        for band, parts, bits in self.bands(len(grams)) if len(grams) else []:
-            part = ((grams >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
-            starts = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))
-            held = part[starts]
-            salt = np.uint64(band << 40)
-            keys = _mix(np.add.reduceat(_mix(grams), starts) * _M1 + held.astype(np.uint64) + salt)
-            if len(held) < parts - 1:
-                # Sets that agree only on empty parts agree on two of them.
-                empty = np.setdiff1d(np.arange(parts), held, assume_unique=True).astype(np.uint64)
-                one, two = np.triu_indices(len(empty), 1)
-                keys = np.concatenate((keys, _mix((empty[one] * np.uint64(parts) + empty[two] + np.uint64(1)) * _M1 ^ salt)))
-            out.append((band, bits, keys))
-        return out
+        """``(band, bitmap bits, keys)``: one key for each run of minimum hashes."""
+        bands = self.bands(len(grams)) if len(grams) else []
+        if not bands:
+            return []
+        seeds = self._seeds.reshape(-1, 1)
+        least = np.full(len(seeds), ~np.uint64(0))
+        for start in range(0, len(grams), 4_096):
+            least = np.minimum(least, ((grams[start : start + 4_096] ^ seeds) * (seeds | np.uint64(1))).min(axis=1))
+        runs = least.reshape(self._seeds.shape)
+        keys = np.arange(len(runs), dtype=np.uint64)
+        for column in runs.T:
+            keys = _mix(keys * _M1 + column)
+        return [(band, bits, _mix(keys + np.uint64(band))) for band, bits in bands]
 
 
 def _bitmap(grams: np.ndarray, bits: int) -> np.ndarray:
