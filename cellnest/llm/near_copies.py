@@ -187,7 +187,8 @@ def hub_pairs(docs: DataFrame, like: Likeness) -> DataFrame:
             if not len(node):
                 continue
             tile = np.concatenate(list(seen.values())).view(np.int64)
-            order = np.lexsort((node, tile))
+            # Each tile has an order of its own, so that a set meets different hubs in its tiles.
+            order = np.lexsort((node ^ tile, tile))
             tile, node = tile[order], node[order]
             hub = _hubs(tile, node)
             alone = hub == np.arange(len(hub))
@@ -216,7 +217,7 @@ def hub_pairs(docs: DataFrame, like: Likeness) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(hub[other]), pa.array(node[other])], names=["hub", "node"])
 
     rows = docs.select("text").mapInArrow(tiles, "tile long, node long, hub long")
-    return rows.repartition("tile").sortWithinPartitions("tile", "node").mapInArrow(pairs, "hub long, node long").distinct()
+    return rows.repartition("tile").sortWithinPartitions("tile", F.col("node").bitwiseXOR(F.col("tile"))).mapInArrow(pairs, "hub long, node long").distinct()
 
 
 def _filter(nodes: DataFrame) -> np.ndarray:
