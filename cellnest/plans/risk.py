@@ -16,7 +16,9 @@ from cellnest.operators.snapshots import pick_one
 from cellnest.plans.common import FIRST_DATE, PREVIOUS_DATE, RUN_DATE
 from cellnest.sources.feeds import load
 
-CATEGORICAL = ["source_sys", "country", "branch_prefix", "start_year"]
+# Branch codes are hashed into this many categories, so that new branches don't widen the model.
+BRANCH_GROUPS = 512
+CATEGORICAL = ["source_sys", "country", "branch_group", "start_year"]
 NUMERIC = ["age_years", "has_title_1", "has_title_2", "has_tax_type", "has_tax_id"]
 
 
@@ -31,7 +33,7 @@ def features(accounts: DataFrame, as_of: str) -> DataFrame:
         "*",
         F.coalesce(text.code("source_sys"), F.lit("?")).alias("source_sys_f"),
         F.coalesce(text.code("country"), F.lit("?")).alias("country_f"),
-        F.coalesce(F.substring("branch_code", 1, 3), F.lit("?")).alias("branch_prefix_f"),
+        F.pmod(F.xxhash64("branch_code"), F.lit(BRANCH_GROUPS)).cast("string").alias("branch_group_f"),
         F.coalesce(F.year(start).cast("string"), F.lit("?")).alias("start_year_f"),
         F.coalesce(age, F.lit(0.0)).alias("age_years"),
         *[F.col(c).isNotNull().cast("double").alias(f"has_{n}") for c, n in [

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -13,11 +14,14 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    Only when no folder is configured (a local session, as in tests) a private
-    folder is created and registered, so that ``DataFrame.checkpoint()`` works.
+    A local session without one gets a private folder, so that
+    ``DataFrame.checkpoint()`` works.  On a cluster executors can't share such a
+    folder, so there a missing setting is an error.
     """
     sc = spark.sparkContext
     configured = sc.getCheckpointDir() or spark.conf.get(CHECKPOINT_CONF, None)
+    if not configured and not re.match(r"local(\[|$)", sc.master):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
     if not configured:
         configured = tempfile.mkdtemp(prefix="cellnest-checkpoints-")
     if not sc.getCheckpointDir():
@@ -34,6 +38,11 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark)}/cellnest-runs/{name}-{uuid.uuid4().hex}"
 
 
+def table_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder in the warehouse for a permanent table."""
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/cellnest-tables/{name}-{uuid.uuid4().hex}"
+
+
 def conf_get(spark: SparkSession, key: str, default: str | None = None) -> str | None:
     """Read a setting from the session configuration, falling back to ``default``."""
     value = spark.conf.get(key, None)

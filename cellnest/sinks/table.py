@@ -16,12 +16,15 @@ def write_table(
     name: str,
     partition_by: Sequence[str],
     path: str | None = None,
+    only: str | None = None,
 ) -> None:
     """Create a partitioned catalog table, or replace the partitions ``df`` holds.
 
     On first write the table is created partitioned by ``partition_by`` (at
     ``path`` when given, else in the warehouse).  Later writes overwrite only
-    the partitions present in ``df``, leaving the others as they are.
+    the partitions present in ``df``, leaving the others as they are.  With
+    ``only``, the value of a single partition column that all rows have, that
+    partition is replaced even if ``df`` is empty.
     """
     spark = df.sparkSession
     cols = list(partition_by)
@@ -29,8 +32,14 @@ def write_table(
         table_cols = spark.table(name).columns
         key = "spark.sql.sources.partitionOverwriteMode"
         previous = spark.conf.get(key)
-        spark.conf.set(key, "dynamic")
+        spark.conf.set(key, "dynamic" if only is None else "static")
         try:
+            if only is not None:
+                rest = ", ".join(f"`{c}`" for c in table_cols if c != cols[0])
+                spark.sql(
+                    f"INSERT OVERWRITE TABLE {name} PARTITION (`{cols[0]}` = '{only}') SELECT {rest} FROM {{df}}", df=df
+                )
+                return
             df.select(*table_cols).write.insertInto(name, overwrite=True)
         finally:
             spark.conf.set(key, previous)

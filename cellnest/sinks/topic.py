@@ -7,8 +7,8 @@ and ``spark.cellnest.kafka.api.secret`` (plus optional
 The writer needs the ``spark-sql-kafka-0-10_2.13`` package of the running
 Spark version on the classpath.  Spark's Kafka sink delivers at least once.
 
-Where no servers are configured (local runs, tests), records go to an outbox
-folder of Parquet files with the same ``topic, key, value`` shape instead.
+Without configured servers, records go to an outbox folder of Parquet files with
+the same ``topic, key, value`` shape if the caller names one; otherwise publishing fails.
 """
 
 from __future__ import annotations

@@ -15,6 +15,7 @@ CSV_OPTIONS = {
     "header": "true",
     "enforceSchema": "true",
     "mode": "PERMISSIVE",
+    "escape": '"',
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSS][XXX]",
     "dateFormat": "yyyy-MM-dd",
 }
@@ -128,19 +129,15 @@ def read_source(spark: SparkSession, source: Source, load_date: str | date | Non
 def json_scan(df: DataFrame, text_col: str, schema: T.StructType, into: str = "event") -> DataFrame:
     """Parse JSON text under a declared nested schema; omitted fields are null.
 
-    Adds ``valid``: true when the text is one complete JSON object (a
-    corrupt-record field catches cut-off or malformed text in the same
-    parse).  Invalid text gives a null ``into`` column.
+    Adds ``valid``: true when the text is one complete JSON object.  Invalid
+    text gives a null ``into`` column; in a valid one, a field of another type
+    than declared is null and the rest stays.
     """
-    with_corrupt = T.StructType(list(schema.fields) + [T.StructField("_corrupt_record", T.StringType())])
-    parsed = F.from_json(F.col(text_col), with_corrupt, {"mode": "PERMISSIVE", "timeZone": "UTC"})
-    out = df.withColumn("_p", parsed)
-    valid = F.col("_p").isNotNull() & F.col("_p._corrupt_record").isNull() & F.ltrim(F.col(text_col)).startswith("{")
-    return (
-        out.withColumn("valid", F.coalesce(valid, F.lit(False)))
-        .withColumn(into, F.when(F.col("valid"), F.col("_p").dropFields("_corrupt_record")))
-        .drop("_p")
-    )
+    parsed = F.from_json(F.col(text_col), schema, {"mode": "PERMISSIVE", "timeZone": "UTC"})
+    # Placed between other fields, the text leaves them intact only if it is one whole value.
+    keys = F.json_object_keys(F.concat(F.lit('{"v":'), F.col(text_col), F.lit(',"end":1}')))
+    valid = F.ltrim(F.col(text_col)).startswith("{") & (keys == F.array(F.lit("v"), F.lit("end")))
+    return df.withColumn("valid", F.coalesce(valid, F.lit(False))).withColumn(into, F.when(F.col("valid"), parsed))
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

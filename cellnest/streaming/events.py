@@ -17,13 +17,15 @@ from cellnest.streaming.runner import run_available
 MESSAGE_SCHEMA = "load_date date, key string, value string"
 
 
-def account_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
-    """Account rows read as a stream from a folder (or file) of Parquet, typed by the declared schema."""
-    return (
-        spark.readStream.schema(schemas.ACCOUNTS)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(path)
-    )
+def account_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Account rows read as a stream from a folder (or file) of Parquet, typed by the declared schema.
+
+    A micro-batch takes all new files unless ``files_per_trigger`` limits it.
+    """
+    reader = spark.readStream.schema(schemas.ACCOUNTS)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(path)
 
 
 def stored_party_lists(spark: SparkSession, parties: DataFrame, addresses: DataFrame, folder: str) -> DataFrame:

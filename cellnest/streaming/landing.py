@@ -83,7 +83,7 @@ def stream_landing_ingest(spark: SparkSession, root: str, folder: str | None = N
     """Ingest the landing lines as a stream (then restart once); return every line's decision."""
     folder = folder or run_folder(spark, "stream-landing")
     for _ in range(2):
-        lines = spark.readStream.schema(LANDING).option("maxFilesPerTrigger", 1).parquet(stream_path(table_path(root, "landing_lines")))
+        lines = spark.readStream.schema(LANDING).parquet(stream_path(table_path(root, "landing_lines")))
         writer = lines.writeStream.foreachBatch(lambda df, bid: write_batch(df, bid, f"{folder}/tables"))
         run_available(writer, f"{folder}/checkpoint")
     return decisions(spark, f"{folder}/tables")

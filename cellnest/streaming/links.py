@@ -62,7 +62,7 @@ def stream_party_list_state(spark: SparkSession, root: str, folder: str | None =
     """Maintain per-account link counts over the links stream (then restart once); return the counts."""
     folder = folder or run_folder(spark, "stream-links")
     for _ in range(2):
-        links = spark.readStream.schema(schemas.PARTIES).option("maxFilesPerTrigger", 1).parquet(stream_path(table_path(root, "parties")))
+        links = spark.readStream.schema(schemas.PARTIES).parquet(stream_path(table_path(root, "parties")))
         writer = link_counts_stream(links).writeStream.outputMode("update").foreachBatch(
             lambda df, bid: write_versions(df, bid, f"{folder}/counts")
         )

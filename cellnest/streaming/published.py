@@ -26,7 +26,7 @@ MESSAGES = T.StructType(
     ]
 )
 FIRST = "event_id string, msg_key string, kafka_partition int, msg_offset bigint, published_at timestamp"
-SEEN = "published_at timestamp"
+SEEN = "published_ms bigint"
 WATERMARK = "6 hours"
 WATERMARK_MS = 6 * 3600 * 1000
 
@@ -45,9 +45,10 @@ def keep_first(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -
     if state.exists:
         return
     first = rows.sort_values(["published_at", "kafka_partition", "msg_offset"]).head(1)
-    seen_at = first["published_at"].iloc[0]
+    # Milliseconds since 1970 don't depend on the session's time zone, as pandas timestamps do.
+    seen_at = int(first["published_ms"].iloc[0])
     state.update((seen_at,))
-    state.setTimeoutTimestamp(int(pd.Timestamp(seen_at).timestamp() * 1000) + WATERMARK_MS)
+    state.setTimeoutTimestamp(seen_at + WATERMARK_MS)
     yield first[["event_id", "msg_key", "kafka_partition", "msg_offset", "published_at"]]
 
 
@@ -59,6 +60,7 @@ def first_delivery_stream(messages: DataFrame) -> DataFrame:
         "kafka_partition",
         "msg_offset",
         "published_at",
+        F.unix_millis("published_at").alias("published_ms"),
     )
     return (
         valid.withWatermark("published_at", WATERMARK)
@@ -71,7 +73,7 @@ def stream_published_dedup(spark: SparkSession, root: str, folder: str | None =
     """Deduplicate the topic dump as a stream (then restart once); return the kept deliveries."""
     folder = folder or run_folder(spark, "stream-dedup")
     for _ in range(2):
-        msgs = spark.readStream.schema(MESSAGES).option("maxFilesPerTrigger", 1).parquet(
+        msgs = spark.readStream.schema(MESSAGES).parquet(
             stream_path(table_path(root, "published_messages"))
         )
         writer = first_delivery_stream(msgs).writeStream.format("parquet").option("path", f"{folder}/out")

@@ -7,10 +7,16 @@ import re
 import pytest
 
 from cellnest.plans import events, feeds, history, landing, network, published, reports
+from cellnest.session import run_folder
 from cellnest.streaming import links as stream_links
 from cellnest.streaming import published as stream_published
 from tests.support import assert_same, sql_rows
 
+
+def replay_to_outbox(spark, root):
+    return published.kafka_sink(spark, root, outbox=run_folder(spark, "outbox"))
+
+
 CASES = [
     (reports.branch_country_summary, reports.BRANCH_COUNTRY_SUMMARY_SQL),
     (reports.title_completeness, reports.TITLE_COMPLETENESS_SQL),
@@ -35,7 +41,7 @@ CASES = [
     (published.published_dedup, published.PUBLISHED_DEDUP_SQL),
     (published.topic_compaction, published.TOPIC_COMPACTION_SQL),
     (published.published_reconciliation, published.PUBLISHED_RECONCILIATION_SQL),
-    (published.kafka_sink, published.KAFKA_SINK_SQL),
+    (replay_to_outbox, published.KAFKA_SINK_SQL),
     (published.published_event_parse, published.PUBLISHED_EVENT_PARSE_SQL),
     (events.relation_address_rows, events.RELATION_ADDRESS_JOIN_SQL),
     (events.contract_party_rows, events.CONTRACT_PARTY_JOIN_SQL),

@@ -26,7 +26,7 @@ def rows(df):
 def write_csv(df, path):
     """Headed CSV that keeps text verbatim (the writer trims blanks unless told not to)."""
     (
-        df.write.option("header", True)
+        df.write.option("escape", '"').option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSXXX")
