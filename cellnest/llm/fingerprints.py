@@ -171,4 +171,4 @@ def compare_versions(docs: DataFrame, text: str, others: Sequence[str], keep: Se
     names = [*keep, "fingerprint", *(f"{kind}_{x}" for x in others for kind in ("fingerprint", "near", "changed"))]
     kinds = [docs.schema[c].dataType.simpleString() for c in keep] + ["string"] + ["string", "double", "long"] * len(others)
     schema = ", ".join(f"`{n}` {k}" for n, k in zip(names, kinds, strict=True))
-    return docs.select(*keep, text, *others).mapInArrow(run, schema)
+    return docs.select(*dict.fromkeys([*keep, text, *others])).mapInArrow(run, schema)
