@@ -151,6 +151,8 @@ def compare_versions(docs: DataFrame, text: str, others: Sequence[str], keep: Se
     Returns the columns ``keep``; ``fingerprint`` and, for every other column
     ``x``, ``fingerprint_x``, ``near_x`` (from 0 to 1) and ``changed_x``, the number
     of passages found in one of the two texts only.  A null text counts as empty.
+    Whole texts are compared in batches of
+    ``spark.sql.execution.arrow.maxRecordsPerBatch`` rows; lower it for long texts.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
