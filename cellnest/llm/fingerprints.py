@@ -35,8 +35,11 @@ def _mix(x: np.ndarray) -> np.ndarray:
 def passage_digests(text: str) -> np.ndarray:
     """One 64-bit digest for each passage; the second and later copies of one get digests of their own."""
     counts = Counter(p for found in PASSAGE.findall(text) if (p := found.strip()))
-    digests = [xxhash.xxh3_64_intdigest(p, seed=i) for p, n in counts.items() for i in range(n)]
-    return np.array(digests, np.uint64)
+    times = np.fromiter(counts.values(), np.int64, len(counts))
+    digests = np.repeat(np.fromiter(map(xxhash.xxh3_64_intdigest, counts), np.uint64, len(counts)), times)
+    copy = np.arange(len(digests)) - np.repeat(np.cumsum(times) - times, times)
+    # Digests must differ: two equal ones in a table could never be told apart.
+    return np.unique(_mix(digests + copy.astype(np.uint64) * _M1))
 
 
 def cells_for(passages: int) -> int:

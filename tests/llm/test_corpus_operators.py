@@ -250,6 +250,13 @@ def test_fingerprints_recover_the_difference():
         assert set(added.tolist()) == set(y.tolist()) - set(x.tolist())
 
 
+def test_short_passages_repeated_thousands_of_times_peel():
+    old = fingerprints.passage_digests("A! B! C.\nIS!! ON!! THE!! " * 3_000)
+    assert len(np.unique(old)) == len(old) == 18_000
+    [(gone, added)] = fingerprints.differences([old], [old[:5]])
+    assert (len(gone), len(added)) == (17_995, 0)
+
+
 def test_fingerprints_of_odd_texts(odd):
     rows = fingerprints.compare_versions(odd.withColumn("other", F.reverse("text")), "text", ["other"], keep=["doc_id", "text"]).collect()
     prints = defaultdict(set)
