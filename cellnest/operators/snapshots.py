@@ -169,3 +169,26 @@ def version_history(
         valid_to.alias("valid_to"),
         valid_to.isNull().alias("is_current"),
     )
+
+
+def merge_versions(current: DataFrame, snapshot: DataFrame, key: str, columns: Sequence[str], day) -> DataFrame:
+    """Merge one snapshot into the open versions of a history.
+
+    Returns the versions that are open afterwards and those that this snapshot
+    closes: keys that are missing or have other values end on ``day``.  Versions
+    closed earlier are never read, so the work doesn't grow with the history.
+    Merging the latest snapshot again closes and opens nothing.
+    """
+    columns = list(columns)
+    names = [key, *columns]
+    old = current.where("is_current").select(F.struct(*names).alias("_old"), "valid_from")
+    new = pick_one(snapshot, [key], columns).select(F.struct(*names).alias("_new"))
+    both = old.join(new, F.col(f"_old.{key}").eqNullSafe(F.col(f"_new.{key}")) & F.col("_old").isNotNull() & F.col("_new").isNotNull(), "full")
+    today, never = F.lit(str(day)).cast("date"), F.lit(None).cast("date")
+    same = F.col("_old").eqNullSafe(F.col("_new"))
+    kept = F.when(F.col("_old").isNotNull(), F.struct(F.col("_old").alias("_row"), F.col("valid_from"), F.when(~same, today).alias("valid_to")))
+    opened = F.when(F.col("_new").isNotNull() & ~same, F.struct(F.col("_new").alias("_row"), today.alias("valid_from"), never.alias("valid_to")))
+    versions = both.select(F.explode(F.array_compact(F.array(kept, opened))).alias("_v"))
+    return versions.select(
+        *[F.col(f"_v._row.{c}").alias(c) for c in names], "_v.valid_from", "_v.valid_to", F.col("_v.valid_to").isNull().alias("is_current")
+    )

@@ -172,11 +172,8 @@ def contract_party_rows(spark: SparkSession, root: str, load_date: str | date |
     """Active contracts left-joined to their party lists: the list length, null when no link."""
     d = resolve_date(spark, root, load_date)
     accounts, parties, addresses = snapshot_inputs(spark, root, d)
-    joined = C.contract_party_join(C.contract_projection(accounts), C.party_relations(parties, addresses))
-    return joined.select("account_id", F.size("partyRelations").cast("int").alias("party_entries")).select(
-        "account_id",
-        F.when(F.col("party_entries") >= 0, F.col("party_entries")).alias("party_entries"),
-    )
+    counts = party_entry_counts(parties, addresses)
+    return accounts.join(counts, "account_id", "left").select("account_id", F.col("party_entries").cast("int").alias("party_entries"))
 
 
 def attach_constant_rows(

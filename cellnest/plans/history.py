@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cellnest import schemas
 from cellnest.operators import snapshots as S
@@ -83,11 +84,39 @@ def account_current_upsert(spark: SparkSession, root: str) -> DataFrame:
     return current
 
 
+def merged_history(
+    spark: SparkSession, rows: DataFrame, key: str, columns: list[str], dates: list, folder: str | None = None
+) -> DataFrame:
+    """Maintain a versioned history of ``rows`` in ``folder``, merging one snapshot after the other.
+
+    Each merge adds a part with the versions it closed and those still open; it
+    reads only the open ones of the part before.  The history is every closed
+    version and the last part's open ones.
+    """
+    folder = folder or run_folder(spark, "history")
+    fields = rows.select(key, *columns).schema.fields
+    extra = [T.StructField("valid_from", T.DateType()), T.StructField("valid_to", T.DateType()), T.StructField("is_current", T.BooleanType())]
+    current = spark.createDataFrame([], T.StructType([*fields, *extra]))
+    closed = current
+    for i, d in enumerate(dates):
+        snapshot = rows.where(F.col("load_date") == F.lit(d))
+        current = _persist(spark, S.merge_versions(current, snapshot, key, columns, d), f"{folder}/merge-{i}")
+        closed = closed.union(current.where("not is_current"))
+    return closed.union(current.where("is_current"))
+
+
 def account_history_scd2(spark: SparkSession, root: str) -> DataFrame:
-    """Account history as versions with validity ranges, one per run of identical values."""
-    accounts = load(spark, root, "accounts")
+    """Account history as versions with validity ranges, kept as a table that each snapshot updates."""
     attrs = [c for c in ACCOUNT_COLUMNS if c != "account_id"]
-    return S.version_history(accounts, "account_id", attrs, "load_date", snapshot_dates(spark, root))
+    return merged_history(spark, load(spark, root, "accounts"), "account_id", attrs, snapshot_dates(spark, root))
+
+
+def party_address_history_scd2(spark: SparkSession, root: str) -> DataFrame:
+    """History of each party's set of addresses as versions with validity ranges."""
+    rows = load(spark, root, "party_address").where(F.col("party_id").isNotNull())
+    addresses = F.sort_array(F.collect_set(F.struct(*schemas.ADDRESS_FIELDS)))
+    sets = rows.groupBy("party_id", "load_date").agg(addresses.alias("addresses"))
+    return merged_history(spark, sets, "party_id", ["addresses"], snapshot_dates(spark, root, "party_address"))
 
 
 # Reference SQL (DuckDB dialect) of the snapshot comparisons.
