@@ -272,22 +272,28 @@ def _linked(pairs: DataFrame, sets: DataFrame, like: Likeness) -> DataFrame:
 def connected(links: DataFrame) -> DataFrame:
     """``(node, root)`` for all nodes of the links ``(a, b)``: the smallest node they are connected with.
 
-    Each round a node takes the smallest root among its neighbours and then
-    its root's root, until nothing changes.  Rounds are stored, so a lost
-    executor costs one round at most.
+    Each round a node, and with it the root of its tree, takes the smallest root
+    above its neighbours, so whole trees move at once and the rounds grow with the
+    logarithm of the longest path.  Rounds are stored, so a lost executor costs one
+    round at most.
     """
     edges = stored(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
     roots = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root"))
-    roots = stored(roots.select("node", F.least("node", "root").alias("root")), "roots")
-    while True:
-        near = edges.join(roots, edges["b"] == roots["node"]).groupBy("a").agg(F.min("root").alias("near"))
-        nearer = roots.join(near, roots["node"] == near["a"]).select("node", F.col("root").alias("was"), F.least("root", "near").alias("root"))
-        above = roots.select(F.col("node").alias("root"), F.col("root").alias("above"))
-        moved = nearer.join(above, "root").select("node", F.least("root", "above").alias("root"), "was")
-        moved = stored(moved.select("node", "root", (F.col("root") != F.col("was")).alias("moved")), "roots")
-        roots = moved.select("node", "root")
-        if moved.where("moved").isEmpty():
-            return roots
+    roots = _with_above(roots.select("node", F.least("node", "root").alias("root"), F.lit(True).alias("moved")))
+    while not roots.where("moved").isEmpty():
+        near = edges.join(roots, edges["b"] == roots["node"]).groupBy("a").agg(F.min("above").alias("near"))
+        met = roots.join(near, roots["node"] == near["a"])
+        own = F.struct("node", F.least("above", "near").alias("root"), F.col("root").alias("was"))
+        tree = F.struct(F.col("root").alias("node"), F.col("near").alias("root"), F.lit(None).cast(roots.schema["root"].dataType).alias("was"))
+        nearer = met.select(F.inline(F.array(own, tree))).groupBy("node").agg(F.min("root").alias("root"), F.max("was").alias("was"))
+        roots = _with_above(nearer.select("node", "root", (F.col("root") != F.col("was")).alias("moved")))
+    return roots.select("node", "root")
+
+
+def _with_above(roots: DataFrame) -> DataFrame:
+    """Store ``roots`` with ``above``: the root of each node's root."""
+    above = roots.select(F.col("node").alias("root"), F.col("root").alias("above"))
+    return stored(roots.join(above, "root").select("node", "root", "above", "moved"), "roots")
 
 
 def _tile_members(sets: DataFrame, like: Likeness) -> DataFrame:

@@ -115,6 +115,21 @@ def test_large_family_of_near_copies(spark, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == brute_components(rows, like)
 
 
+def test_connected_groups_of_long_chains_take_few_rounds(spark, monkeypatch):
+    rng = random.Random(4)
+    ids = rng.sample(range(10**6), 400)
+    links = [*zip(ids[:200], ids[1:200]), *((ids[200], i) for i in ids[201:300]), *(rng.sample(ids[300:], 2) for _ in range(60))]
+    smallest = {i: i for link in links for i in link}
+    for _ in smallest:
+        for a, b in links:
+            smallest[a] = smallest[b] = min(smallest[a], smallest[b])
+    steps, store = [], near_copies.stored
+    monkeypatch.setattr(near_copies, "stored", lambda df, name: steps.append(name) or store(df, name))
+    got = near_copies.connected(spark.createDataFrame([tuple(link) for link in links], "a long, b long")).collect()
+    assert {r.node: r.root for r in got} == smallest and len(got) == len(smallest)
+    assert len(steps) < 15
+
+
 def test_linked_sets_share_a_tile():
     rng = np.random.default_rng(1)
     like = near_copies.Likeness(3, 90)
