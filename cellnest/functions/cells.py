@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-INSERT = "INSERT"
+INSERT, UPDATE, DELETE = "INSERT", "UPDATE", "DELETE"
 
 
 def _col(c: Column | str) -> Column:
@@ -30,6 +30,17 @@ def inserted(value: Column | str) -> Column:
     )
 
 
+def updated(old: Column | str, new: Column | str) -> Column:
+    """Wrap the values before and after a change as an update cell."""
+    return F.struct(F.lit(UPDATE).alias("operation"), _col(new).alias("newValue"), _col(old).alias("oldValue"))
+
+
+def deleted(value: Column | str) -> Column:
+    """Wrap a value that is gone as a delete cell; ``newValue`` is a null of the value's type."""
+    v = _col(value)
+    return F.struct(F.lit(DELETE).alias("operation"), F.when(F.lit(False), v).alias("newValue"), v.alias("oldValue"))
+
+
 def packed(mapping: Mapping[str, Column | str]) -> Column:
     """Rename flat columns and pack them into one struct: ``{new_name: column}``.
 
