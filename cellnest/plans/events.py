@@ -23,7 +23,8 @@ from cellnest.plans.common import RUN_DATE, resolve_date
 from cellnest import schemas
 from cellnest.schemas import ADDRESS_FIELDS, event_schema
 from cellnest.sources.feeds import feed_source, load, read_accounts, read_addresses, read_parties
-from cellnest.sources.files import Source
+from cellnest.sources.files import Source, read_source
+from cellnest.sources.settings import configured_sources
 
 MESSAGE_LIMIT_BYTES = 1_048_576
 
@@ -88,6 +89,19 @@ def csv_event_messages(
     return feed_event_messages(spark, src["accounts"], src["parties"], src["party_address"], load_date, spec)
 
 
+def configured_event_messages(
+    spark: SparkSession, settings: str, load_date: str | date | None, spec: EventSpec = EventSpec()
+) -> DataFrame:
+    """The main job with each feed's place, format and row filter taken from settings (see ``configured_sources``).
+
+    The predicates stand as configured, for catalog tables as for files; the
+    load date restricts every feed on top of them.
+    """
+    sources = configured_sources(settings)
+    accounts, parties, addresses = (read_source(spark, sources[n], load_date) for n in ("accounts", "parties", "party_address"))
+    return C.contract_messages(C.contract_events(accounts, parties, addresses, spec))
+
+
 def contract_event_messages_all_snapshots(spark: SparkSession, root: str, spec: EventSpec = EventSpec()) -> DataFrame:
     """The main job with no load date: every snapshot flows through the joins together.
 
