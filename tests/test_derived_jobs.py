@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 
 from cellnest.plans import events, history, landing, network, outputs, risk, sketches
-from cellnest.plans.common import RUN_DATE
+from cellnest.plans.common import PREVIOUS_DATE, RUN_DATE
 from cellnest.sources import landing as L
 from cellnest.sources.feeds import load
 from cellnest.streaming import events as stream_events
@@ -155,7 +155,7 @@ def test_every_data_line_lands_once(spark, sf001):
 def test_restart_stores_every_event_once(spark, sf001, tmp_path):
     sink = str(tmp_path / "sink")
     first = outputs.restartable_messages(spark, sf001, RUN_DATE, "2026-10-03T21:00:00+0000")
-    outputs.write_missing(spark, first.limit(300), sink)
+    outputs.write_missing(spark, first.limit(300), sink, RUN_DATE)
     out = outputs.publish_restartable(spark, sf001, sink, RUN_DATE).collect()
     clean = events.contract_event_messages(spark, sf001, RUN_DATE).collect()
     assert Counter(r.key for r in out) == Counter(r.key for r in clean)
@@ -166,6 +166,19 @@ def test_restart_stores_every_event_once(spark, sf001, tmp_path):
     assert Counter(r.value for r in again) == Counter(r.value for r in out)
 
 
+def test_restart_after_the_source_was_rewritten(spark, sf0001, tmp_path):
+    sink, moved = str(tmp_path / "sink"), str(tmp_path / "moved")
+    for name in ("accounts", "parties", "party_address"):
+        load(spark, sf0001, name).repartition(3).write.parquet(f"{moved}/{name}.parquet")
+    other = outputs.restartable_messages(spark, sf0001, PREVIOUS_DATE, "2026-10-02T21:00:00+0000")
+    outputs.write_missing(spark, other, sink, PREVIOUS_DATE)
+    first = outputs.restartable_messages(spark, sf0001, RUN_DATE, "2026-10-03T21:00:00+0000")
+    outputs.write_missing(spark, first.limit(50), sink, RUN_DATE)
+    out = outputs.publish_restartable(spark, moved, sink, RUN_DATE).collect()
+    assert Counter(r.value for r in out) == Counter(r.value for r in first.collect())
+    assert outputs.read_sink(spark, sink, PREVIOUS_DATE).count() == other.count()
+
+
 def test_event_files_and_table_equal_the_daily_runs(spark, sf001):
     expected = per_date_events(spark, sf001)
     files_rows = Counter((str(r.load_date), r.key, fixed(r.value)) for r in outputs.contract_event_files(spark, sf001).collect())
