@@ -1,8 +1,9 @@
 """Quality scores by co-training: a text view and a metadata view teach each other.
 
 Few documents have labels.  Two classifiers look at different sides of a
-document, its wording and its outward features.  In each round both label the
-documents they are surest of, and each learns from what the other was sure of.
+document, its wording and its outward features.  In each round both look at all
+documents without a label and label those they are surest of, and each learns
+from what the other was sure of.
 Calibrated on labelled documents that neither has learned from, the two are
 then combined to score every document.
 """
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,14 +22,23 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellnest.llm.common import documents
+from cellnest.llm.common import documents, stored
 
-# Rows that the classifiers are fitted on, chosen by hash; all documents are scored.
+# A fit reads a sample of the rows that have a label by then: about LABELLED_ROWS whose
+# label was given, chosen by hash, and from each round up to SURE_ROWS that got theirs from
+# the other view, in which every source weighs the same.  Many more of these would outweigh
+# the given labels.
 LABELLED_ROWS = 3_000
-UNLABELLED_ROWS = 3_000
+SURE_ROWS = 300
 ROUNDS = 4
-# Each round takes this part of the unlabelled sample, the surest of either class.
+# Each round labels this part of all unlabelled documents, the surest of either class.
 TAKEN_PER_ROUND = 0.1
+# Documents are ranked by margin in steps of 1 / MARGIN_STEPS; those on one step go together.
+MARGIN_STEPS = 128
+MARGINS = 64 * MARGIN_STEPS
+TURNS = 128
+# Sources beyond the largest ones count as large as the smallest of these.
+WEIGHED_SOURCES = 10_000
 TEXT_FEATURES = 1 << 14
 # A text is read in pieces of this many characters.
 PIECE = 1 << 20
@@ -122,62 +133,178 @@ def _calibrate(model: Linear, rows: list, labels: np.ndarray) -> None:
     model.slope, model.offset = slope / scale, offset
 
 
-def co_train(views: list[list], features: list[int], labels: np.ndarray, pool: list[list], rounds: int = ROUNDS) -> list[Linear]:
-    """Fit one classifier for each view, from labelled rows and an unlabelled pool.
+def _packed(row: tuple[np.ndarray, np.ndarray]) -> bytes:
+    return row[0].astype(np.uint16).tobytes() + row[1].astype(np.float32).tobytes()
 
-    ``views[v]`` and ``pool[v]`` are the rows as view ``v`` sees them.  Every
-    fourth labelled row only calibrates.
+
+def _unpacked(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    n = len(data) // 6
+    return np.frombuffer(data, np.uint16, n), np.frombuffer(data, np.float32, n, 2 * n)
+
+
+def described(docs: DataFrame) -> DataFrame:
+    """``doc_id, place, turn, words, outward``: both views of every document, and its place in samples.
+
+    ``place`` is a hash from 0 to 1.  ``turn`` grows with the document's place
+    among those of its source, in half powers of two: the rows up to some turn
+    hold about as many documents of a small source as of a large one.
     """
+    largest = docs.groupBy("source").count().orderBy(F.desc("count"), "source").limit(WEIGHED_SOURCES).collect()
+    sizes = {r["source"]: r["count"] for r in largest}
+    least = min(sizes.values(), default=1)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places, turns, words, outward = [], [], [], []
+            for key, text, source, lang in zip(*(batch.column(c) for c in ("doc_id", "text", "source", "lang")), strict=True):
+                text, source = text.as_py() or "", source.as_py()
+                place = (xxhash.xxh64_intdigest(text, xxhash.xxh32_intdigest(str(key.as_py()))) >> 11) / 2**53
+                turn = math.floor(2 * math.log2(max(place, 2**-53) * sizes.get(source, least))) + TURNS // 2
+                places.append(place)
+                turns.append(min(max(turn, 0), TURNS - 1))
+                words.append(_packed(text_features(text)))
+                outward.append(_packed(metadata_features(text, source, lang.as_py())))
+            columns = [pa.array(places, pa.float64()), pa.array(turns, pa.int32()), pa.array(words, pa.binary()), pa.array(outward, pa.binary())]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names=["doc_id", "place", "turn", "words", "outward"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    source = docs.select("doc_id", "text", "source", "lang")
+    return source.mapInArrow(run, f"doc_id {kind}, place double, turn int, words binary, outward binary")
+
+
+def with_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add the ``label`` that ``labels(doc_id, label)`` has for a document, or null; the result is stored."""
+    known = labels.where("doc_id IS NOT NULL AND label IS NOT NULL").groupBy("doc_id").agg(F.min("label").alias("label"))
+    return stored(rows.join(known, "doc_id", "left"), "described-documents")
+
+
+class _Sure:
+    """Which unlabelled documents each view has labelled so far, told from the models and borders of every round.
+
+    Nothing is kept for a document: its margins under the earlier models say
+    whether an earlier round took it.
+    """
+
+    def __init__(self) -> None:
+        self.weights: list[np.ndarray] = []
+        self.low = np.zeros((2, 0), np.int64)
+        self.high = np.zeros((2, 0), np.int64)
+
+    def add_models(self, models: list[Linear]) -> None:
+        new = [m.weights[:, None] for m in models]
+        self.weights = [np.hstack(pair) for pair in zip(self.weights, new, strict=True)] if self.weights else new
+
+    def add_borders(self, low: list[int], high: list[int]) -> None:
+        self.low, self.high = np.column_stack((self.low, low)), np.column_stack((self.high, high))
+
+    def steps(self, views: tuple[bytes, bytes], rounds: int) -> np.ndarray | None:
+        """The steps of the newest margins, or nothing if one of the first ``rounds`` rounds took the document."""
+        rows = map(_unpacked, views)
+        margins = np.array([values @ w[slots] for (slots, values), w in zip(rows, self.weights, strict=True)])
+        steps = np.clip(np.floor(margins * MARGIN_STEPS) + MARGINS // 2, 0, MARGINS - 1).astype(np.int64)
+        before = steps[:, :rounds]
+        if ((before <= self.low[:, :rounds]) | (before >= self.high[:, :rounds])).any():
+            return None
+        return steps[:, -1]
+
+
+def _count_margins(free: DataFrame, sure: _Sure, rounds: int) -> np.ndarray:
+    """Count the documents not yet taken by view, step of their margin and turn."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: Counter[int] = Counter()
+        for batch in batches:
+            for turn, *views in zip(*(batch.column(c).to_pylist() for c in ("turn", "words", "outward")), strict=True):
+                steps = sure.steps(views, rounds)
+                if steps is not None:
+                    found.update((view * MARGINS + int(step)) * TURNS + turn for view, step in enumerate(steps))
+        yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.int64())], names=["cell", "n"])
+
+    cells = free.mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(2 * MARGINS * TURNS, np.int64)
+    counts[cells["cell"].to_numpy()] = cells["n"].to_numpy()
+    return counts.reshape(2, MARGINS, TURNS)
+
+
+def _surest(free: DataFrame, sure: _Sure, last: np.ndarray) -> list:
+    """``learner, label, row`` of the newly taken documents up to turn ``last[teacher, label]``."""
+    rounds = sure.low.shape[1] - 1
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for turn, *views in zip(*(batch.column(c).to_pylist() for c in ("turn", "words", "outward")), strict=True):
+                steps = sure.steps(views, rounds) if turn <= last.max() else None
+                for teacher, step in enumerate(() if steps is None else steps):
+                    good = step >= sure.high[teacher, -1]
+                    if (good or step <= sure.low[teacher, -1]) and turn <= last[teacher, int(good)]:
+                        found.append((1 - teacher, int(good), views[1 - teacher]))
+            columns = [pa.array([f[i] for f in found], kind) for i, kind in enumerate((pa.int32(), pa.int32(), pa.binary()))]
+            yield pa.RecordBatch.from_arrays(columns, names=["learner", "label", "row"])
+
+    return sorted(free.mapInArrow(run, "learner int, label int, row binary").collect())
+
+
+def co_train(rows: DataFrame, labelled_rows: int = LABELLED_ROWS, sure_rows: int = SURE_ROWS, rounds: int = ROUNDS) -> list[Linear]:
+    """Fit a classifier for each view of the stored ``rows``, which come from ``with_labels``.
+
+    Every round ranks all documents without a label.  Every fourth labelled row
+    only calibrates.  Without labels of both classes there is nothing to learn:
+    the result is empty.
+    """
+    total, known_rows = rows.agg(F.count("*"), F.count("label")).first()
+    chosen = rows.where("label IS NOT NULL").where(F.col("place") <= labelled_rows / max(known_rows, 1))
+    given = {r["doc_id"]: r for r in sorted(chosen.collect(), key=lambda r: (r["place"], r["words"]))}.values()
+    labels = np.array([r["label"] for r in given])
+    if len(labels) < 8 or len(np.unique(labels)) < 2:
+        return []
+    features = [TEXT_FEATURES, METADATA_FEATURES]
+    views = [[_unpacked(r[view]) for r in given] for view in ("words", "outward")]
     learn = np.arange(len(labels)) % 4 != 0
-    rows = [[r for r, used in zip(view, learn, strict=True) if used] for view in views]
-    known = [labels[learn].astype(float) for _ in views]
-    left = np.arange(len(pool[0]))
-    models = [fit_linear(r, y, n) for r, y, n in zip(rows, known, features, strict=True)]
+    known = [[r for r, used in zip(view, learn, strict=True) if used] for view in views]
+    truth = [labels[learn].astype(float) for _ in views]
+    fit = lambda: [fit_linear(r, y, n) for r, y, n in zip(known, truth, features, strict=True)]
+    models = fit()
+
+    free = rows.where("label IS NULL").select("turn", "words", "outward")
+    take = int((total - known_rows) * TAKEN_PER_ROUND)
     positive = float(labels.mean())
-    for _ in range(rounds):
-        take = int(len(pool[0]) * TAKEN_PER_ROUND)
-        if take < 2 or len(left) < take:
+    good = max(1, round(take * positive))
+    bad = max(1, take - good)
+    most = [max(1, round(sure_rows * share)) for share in (1 - positive, positive)]
+    sure = _Sure()
+    for done in range(rounds if take >= 2 else 0):
+        sure.add_models(models)
+        counts = _count_margins(free, sure, done)
+        if counts[0].sum() < good + bad:
             break
-        used: set[int] = set()
-        for teacher in range(len(views)):
-            learner = (teacher + 1) % len(views)
-            order = left[np.argsort([models[teacher].margin(pool[teacher][i]) for i in left])]
-            good = max(1, round(take * positive))
-            sure = [(i, 1.0) for i in order[-good:]] + [(i, 0.0) for i in order[: max(1, take - good)]]
-            rows[learner] = rows[learner] + [pool[learner][i] for i, _ in sure]
-            known[learner] = np.concatenate((known[learner], [y for _, y in sure]))
-            used |= {i for i, _ in sure}
-        left = np.array([i for i in left if i not in used], np.int64)
-        models = [fit_linear(r, y, n) for r, y, n in zip(rows, known, features, strict=True)]
+        low, high, last = [], [], np.zeros((2, 2), np.int64)
+        for view, by_step in enumerate(counts):
+            sizes = by_step.sum(axis=1)
+            bottom = int(np.searchsorted(np.cumsum(sizes), bad))
+            top = MARGINS - 1 - int(np.searchsorted(np.cumsum(sizes[::-1]), good))
+            if bottom >= top:
+                # One step holds nearly all documents: the view tells only the others apart.
+                bottom, top = bottom - 1, top + 1
+            low.append(bottom)
+            high.append(top)
+            for label, taken in enumerate((by_step[: bottom + 1], by_step[top:])):
+                last[view, label] = np.searchsorted(np.cumsum(taken.sum(axis=0)), most[label], side="right") - 1
+        sure.add_borders(low, high)
+        found = _surest(free, sure, last)
+        for learner in range(2):
+            mine = [r for r in found if r["learner"] == learner]
+            known[learner] = known[learner] + [_unpacked(r["row"]) for r in mine]
+            truth[learner] = np.concatenate((truth[learner], [float(r["label"]) for r in mine]))
+        models = fit()
     for model, view in zip(models, views, strict=True):
         _calibrate(model, [r for r, used in zip(view, learn, strict=True) if not used], labels[~learn])
     return models
 
 
-def train(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS, unlabelled_rows: int = UNLABELLED_ROWS) -> list[Linear]:
-    """Fit both views on bounded samples of ``docs`` with and without a label in ``labels(doc_id, label)``.
-
-    Without labels of both classes there is nothing to learn: the result is empty.
-    """
-    ids = docs.select("doc_id").where(F.col("doc_id").isNotNull()).distinct()
-    known = labels.where(F.col("label").isNotNull()).groupBy("doc_id").agg(F.min("label").alias("label"))
-    marked = ids.join(known, "doc_id", "left")
-    order = F.xxhash64("doc_id")
-    chosen = marked.where("label IS NOT NULL").orderBy(order).limit(labelled_rows).union(
-        marked.where("label IS NULL").orderBy(order).limit(unlabelled_rows)
-    )
-    # At most as many rows as the two limits say.
-    sample = docs.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "source", "lang", "label").dropDuplicates(["doc_id"])
-    rows = sorted(sample.collect(), key=lambda r: xxhash.xxh64_intdigest(str(r["doc_id"])))
-    seen = {True: ([], []), False: ([], [])}
-    for r in rows:
-        words, outward = seen[r["label"] is not None]
-        words.append(text_features(r["text"] or ""))
-        outward.append(metadata_features(r["text"] or "", r["source"], r["lang"]))
-    truth = np.array([r["label"] for r in rows if r["label"] is not None])
-    if len(truth) < 8 or len(np.unique(truth)) < 2:
-        return []
-    return co_train(list(seen[True]), [TEXT_FEATURES, METADATA_FEATURES], truth, list(seen[False]))
+def train(docs: DataFrame, labels: DataFrame) -> list[Linear]:
+    """Fit both views on ``docs``, some of which have a label in ``labels(doc_id, label)``."""
+    return co_train(with_labels(described(docs), labels))
 
 
 def score(docs: DataFrame, models: list[Linear]) -> DataFrame:
@@ -185,29 +312,32 @@ def score(docs: DataFrame, models: list[Linear]) -> DataFrame:
 
     Scores are null if nothing was learned.  A null text counts as empty.
     """
+    return score_described(described(docs), models)
+
+
+def score_described(rows: DataFrame, models: list[Linear]) -> DataFrame:
+    """The result of ``score`` for documents that ``described`` has already read."""
     chance = lambda margin: 1 / (1 + math.exp(-max(-700.0, min(700.0, margin))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = []
-            for text, source, lang in zip(*(batch.column(c) for c in ("text", "source", "lang")), strict=True):
+            for views in zip(*(batch.column(c).to_pylist() for c in ("words", "outward")), strict=True):
                 if not models:
                     scores.append((None, None, None))
                     continue
-                words = text.as_py() or ""
-                a = models[0].margin(text_features(words))
-                b = models[1].margin(metadata_features(words, source.as_py(), lang.as_py()))
+                a, b = (model.margin(_unpacked(view)) for model, view in zip(models, views, strict=True))
                 scores.append((chance(a), chance(b), chance((a + b) / 2)))
             columns = [pa.array([s[i] for s in scores], pa.float64()) for i in range(3)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names=["doc_id", "text_score", "metadata_score", "score"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    source = docs.select("doc_id", "text", "source", "lang")
-    return source.mapInArrow(run, f"doc_id {kind}, text_score double, metadata_score double, score double")
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    return rows.select("doc_id", "words", "outward").mapInArrow(run, f"doc_id {kind}, text_score double, metadata_score double, score double")
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score all documents by the quality labels that some of them have; ``kept`` are those more likely good than not."""
     docs = documents(spark, sf_dir)
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
-    return score(docs, train(docs, labels)).withColumn("kept", F.coalesce(F.col("score") >= 0.5, F.lit(True)))
+    rows = with_labels(described(docs), labels)
+    return score_described(rows, co_train(rows)).withColumn("kept", F.coalesce(F.col("score") >= 0.5, F.lit(True)))

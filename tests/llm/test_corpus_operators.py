@@ -330,6 +330,21 @@ def test_quality_of_documents_without_seen_labels(spark, sf001):
     assert np.mean([g > b for g in good for b in bad]) > 0.95
 
 
+def test_quality_views_teach_each_other_about_a_rare_source(spark):
+    rng = random.Random(5)
+    plain = [f"w{i}" for i in range(80)]
+    # Texts made up for this test: upper-case words mark bad ones, and only "rare" uses the words R0 to R9.
+    text = lambda upper: " ".join(w.upper() if rng.random() < upper else w for w in rng.choices(plain, k=12))
+    rows = [(i, text(0.9 * (i % 2)), "common", "en") for i in range(60)]
+    rows += [(i, text(rng.random() * 0.6), "common", "en") for i in range(60, 20_000)]
+    rare = " ".join(f"R{i}" for i in range(10))
+    rows += [(i, rare, "rare", "en") for i in range(20_000, 20_003)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string").repartition(4)
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(60)], "doc_id long, label int")
+    words = quality.train(docs, labels)[0]
+    assert (words.weights[quality.text_features(rare)[0]] < 0).all()
+
+
 def test_quality_without_labels_or_texts(spark, odd, odd_rows):
     none = spark.createDataFrame([], "doc_id long, label int")
     assert {r.score for r in quality.score(odd, quality.train(odd, none)).collect()} == {None}
