@@ -335,13 +335,21 @@ def _grouped(members: DataFrame, links: DataFrame) -> DataFrame:
     return members.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
 
 
+def _main_groups(rows: DataFrame) -> DataFrame:
+    """``tile, main, blocks``: the group with the most rows in each tile, the smallest of equals, and the tile's blocks."""
+    # Spark's mode tells binary values apart by reference, so it counts their hex strings.
+    main = F.unhex(F.mode(F.hex("root"), True))
+    return rows.groupBy("tile").agg(main.alias("main"), F.ceil(F.count("*") / TILE_ROWS).alias("blocks"))
+
+
 def _open_pairs(grouped: DataFrame, like: Likeness) -> DataFrame:
     """Pairs of sets in different groups that share a tile and that their bitmaps allow to be linked."""
     rows = grouped.select("key", "band", "root", F.explode("tiles").alias("tile"))
     mixed = rows.groupBy("tile").agg(F.min("root").alias("_low"), F.max("root").alias("_high")).where(F.col("_low") != F.col("_high"))
     rows = stored(rows.join(mixed.select("tile"), "tile", "left_semi"), "open-tiles")
     # Every pair has a member outside the tile's main group: those go to all blocks of the tile, the others to one.
-    tiles = rows.groupBy("tile").agg(F.mode("root").alias("main"), F.ceil(F.count("*") / TILE_ROWS).alias("blocks"))
+    # Both sides of the join must see the same main group, so it is stored.
+    tiles = stored(_main_groups(rows), "main-groups")
     bits = grouped.select("key", "band", "n", "bits")
     rows = rows.join(tiles, "tile").join(bits, ["key", "band"])
     block = F.pmod(F.xxhash64("key"), F.col("blocks"))

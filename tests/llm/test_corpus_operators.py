@@ -115,6 +115,13 @@ def test_large_family_of_near_copies(spark, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == brute_components(rows, like)
 
 
+def test_main_group_of_a_tile_is_its_most_frequent(spark):
+    roots = {tile: [f"{tile}-{i}".encode() for i in range(5)] for tile in range(40)}
+    rows = [(tile, root) for tile, found in roots.items() for root in [*found, found[3], found[3], found[1], found[1]]]
+    got = near_copies._main_groups(spark.createDataFrame(rows, "tile long, root binary").repartition(6)).collect()
+    assert {r.tile: bytes(r.main) for r in got} == {tile: found[1] for tile, found in roots.items()}
+
+
 def test_connected_groups_of_long_chains_take_few_rounds(spark, monkeypatch):
     rng = random.Random(4)
     ids = rng.sample(range(10**6), 400)
