@@ -148,10 +148,14 @@ def mixture(
 
 def words_taken(docs: DataFrame, **options) -> DataFrame:
     """Per document, its size, its source's size and target, and the words the mix takes from it."""
+    return _taken(docs, **options).drop("source_no")
+
+
+def _taken(docs: DataFrame, **options) -> DataFrame:
     sized, mix = mixture(docs, **options)
     taken = mix.groupBy("doc_id").agg(F.sum("words").alias("taken"))
     joined = sized.alias("s").join(taken.alias("t"), F.col("s.doc_id").eqNullSafe(F.col("t.doc_id")), "left")
-    return joined.select("s.doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+    return joined.select("s.doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "source_no")
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
@@ -159,9 +163,15 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
 
     A document is repeated as often as the mix takes its words, rounded to a
     whole number; only documents on the border of a source's last pass are
-    affected by the rounding.  Documents without words are left out.
+    affected by the rounding.  If it would leave a source without any, the one
+    document that the mix takes words from stays.  Documents without words are
+    left out.
     """
-    taken = words_taken(docs, **options).select(F.col("doc_id").alias("_id"), F.round(F.col("taken") / F.col("size")).cast("int").alias("_times"))
+    times = F.round(F.col("taken") / F.col("size")).cast("int")
+    taken = stored(_taken(docs, **options).where("taken > 0").select(F.col("doc_id").alias("_id"), "source_no", times.alias("_times")), "times-taken")
+    # Only a source's last document is taken in part before all others are taken whole.
+    lost = taken.groupBy("source_no").agg(F.max("_times").alias("_most")).where("_most = 0")
+    taken = taken.join(F.broadcast(lost), "source_no", "left").withColumn("_times", F.when(F.col("_most") == 0, 1).otherwise(F.col("_times")))
     taken = taken.where(F.col("_times") > 0).groupBy("_id").agg(F.max("_times").alias("_times"))
     chosen = docs.join(taken, docs["doc_id"].eqNullSafe(taken["_id"]))
     return chosen.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*[docs[c] for c in docs.columns])

@@ -234,6 +234,14 @@ def test_mix_of_odd_rows_is_repeatable(odd, odd_rows):
     assert mixture.mixed_documents(odd).columns == odd.columns
 
 
+def test_mix_keeps_a_source_of_one_long_document(spark):
+    rows = [(0, "word " * 3000, "long"), *((i, "word " * 100, "short") for i in range(1, 31))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for weights in ([1, 9], [9, 1]):
+        ids = Counter(r.doc_id for r in mixture.mixed_documents(docs, weights=weights).collect())
+        assert ids[0] >= 1 and len(ids) > 1
+
+
 def test_curve_visits_neighbours():
     cells = {curve_shards.hilbert_index((x, y, z)): (x, y, z) for x in range(16) for y in range(16) for z in range(16)}
     assert sorted(cells) == list(range(4096))
