@@ -47,3 +47,11 @@ def before(
     inside = W.partitionBy(*keys).orderBy(*order).rowsBetween(W.unboundedPreceding, -1)
     summed = df.withColumn("_inside", F.coalesce(F.sum(value).over(inside), F.lit(0)))
     return summed.join(offsets, keys).withColumn(name, F.col("_offset") + F.col("_inside")).drop("_offset", "_inside")
+
+
+class WordNumbers(dict):
+    """Numbers words in the order in which they are first asked for."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self)
+        return number

@@ -26,6 +26,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from cellnest.llm.common import WordNumbers
+
 SHORT_PERIOD = 11
 # Documents are searched together in blocks of about this many characters.
 BLOCK_CHARS = 1 << 21
@@ -198,14 +200,6 @@ def find_runs(documents: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray,
     return order[owner][found], start[found], (runs.end - runs.start)[found], runs.period[found]
 
 
-class _Numbers(dict):
-    """Numbers words in the order in which they are first asked for."""
-
-    def __missing__(self, word: bytes) -> int:
-        self[word] = number = len(self)
-        return number
-
-
 def _blocks(texts: pa.Array) -> Iterator[tuple[int, int]]:
     """Cut a column of texts into ranges of rows with about ``BLOCK_CHARS`` characters."""
     first = size = 0
@@ -231,7 +225,7 @@ def _search(keep: list[str], least: int):
 
 def _described(texts: list[str | None], least: int) -> tuple[pa.Array, pa.Array, pa.Array]:
     """Word count, list of runs and collapsed text of each document."""
-    numbers = _Numbers()
+    numbers = WordNumbers()
     split = [(text or "").encode("utf-8", "surrogatepass").split() for text in texts]
     coded = [np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)) for words in split]
     document, start, length, period = (c for c in find_runs(coded))
