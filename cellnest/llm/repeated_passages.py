@@ -53,6 +53,12 @@ def _unpack(packed: bytes) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64).ravel(), dtype=np.uint64)
 
 
+def _distinct(numbers: np.ndarray) -> np.ndarray:
+    """Sorted and without repeats; much faster for numbers without order than ``np.unique``."""
+    numbers = np.sort(numbers)
+    return numbers[np.diff(numbers, prepend=~numbers[:1]) != 0]
+
+
 @dataclass(frozen=True)
 class _Sketch:
     """Cells ``row, slice, cell`` of a count-min sketch that is cut into slices."""
@@ -115,8 +121,8 @@ SECTION = "_slice long, _part long, keys binary, firsts binary"
 
 def _sketch_part(window: int, sketch: _Sketch):
     def run(key: tuple, documents: pa.Table) -> pa.Table:
-        windows = np.unique(_Part(documents, window).windows)
-        cells = np.unique(np.concatenate([sketch.cells(windows, row) for row in range(SKETCH_ROWS)]))
+        windows = _distinct(_Part(documents, window).windows)
+        cells = _distinct(np.concatenate([sketch.cells(windows, row) for row in range(SKETCH_ROWS)]))
         return _sections(key[0].as_py(), cells, cells // np.uint64(SKETCH_ROWS * sketch.width))
 
     return run
