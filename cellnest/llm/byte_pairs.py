@@ -34,6 +34,8 @@ LONG_TEXT = 1 << 15
 # Words are halved until no part is longer than this many bytes.
 PART_BYTES = 1 << 13
 WINDOW = 4
+# Encoded documents are handed over once they have this many tokens together.
+BATCH_TOKENS = 1 << 18
 
 
 def _byte_letters() -> dict[str, int]:
@@ -144,23 +146,23 @@ def _safe_cut(text: str, low: int, high: int, first: bool = False) -> int:
 
 
 def _code(bpe: ByteBpe, rest: list[str], threads: int, keep_ids: bool):
+    names = [*rest, "n_tokens", "ids_sha256", "decoded_sha256", *["ids"] * keep_ids]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, digests, decoded, every = [], [], [], []
-            for value in batch.column("text"):
+            first, tokens, coded = 0, 0, []
+            for row, value in enumerate(batch.column("text"), 1):
                 ids = bpe.encode(value.as_py() or "", threads)
-                counts.append(len(ids))
-                digests.append(hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest())
-                decoded.append(hashlib.sha256(bpe.decode(ids).encode()).hexdigest())
-                if keep_ids:
-                    every.append(ids)
-            columns = [batch.column(c) for c in rest]
-            columns += [pa.array(counts, pa.int64()), pa.array(digests, pa.string()), pa.array(decoded, pa.string())]
-            names = [*rest, "n_tokens", "ids_sha256", "decoded_sha256"]
-            if keep_ids:
-                columns.append(pa.array(every, pa.list_(pa.int32())))
-                names.append("ids")
-            yield pa.RecordBatch.from_arrays(columns, names=names)
+                tokens += len(ids)
+                digest = hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest()
+                coded.append((len(ids), digest, hashlib.sha256(bpe.decode(ids).encode()).hexdigest(), ids if keep_ids else None))
+                if row == len(batch) or tokens >= BATCH_TOKENS:
+                    counts, digests, decoded, every = zip(*coded)
+                    columns = [batch.column(c).slice(first, row - first) for c in rest]
+                    columns += [pa.array(counts, pa.int64()), pa.array(digests, pa.string()), pa.array(decoded, pa.string())]
+                    columns += [pa.array(every, pa.list_(pa.int32()))] * keep_ids
+                    yield pa.RecordBatch.from_arrays(columns, names=names)
+                    first, tokens, coded = row, 0, []
 
     return run
 
