@@ -113,10 +113,24 @@ def _pack(numbers: np.ndarray) -> bytes:
     return numbers.astype(np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes()
 
 
-def _unpack(packed: bytes) -> np.ndarray:
+def _unpack(packed: pa.Buffer) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(4, -1).T).view(np.uint32).ravel().astype(np.int64)
 
 
+class _Stored(Sequence):
+    """A packed automaton whose arrays are unpacked one by one, as they are needed."""
+
+    def __init__(self, alphabet: pa.Scalar, arrays: pa.Scalar) -> None:
+        self.alphabet, self.arrays = np.frombuffer(alphabet.as_buffer(), np.int64), arrays.values
+
+    def __len__(self) -> int:
+        return len(self.arrays)
+
+    def __getitem__(self, i: int) -> np.ndarray:
+        numbers = _unpack(self.arrays[i].as_buffer())
+        return self.alphabet[numbers] if i % 4 == 1 else numbers
+
+
 SECTION = pa.schema(
     [
         ("_lang", pa.string()),
@@ -162,7 +176,7 @@ class _Shard:
             yield {"_range": int(part[mine[0]]), "words": names.take(pa.array(used[mine])), "counts": counts[used[mine]].tobytes()}
 
     def _automata(self, words: np.ndarray, hashes: np.ndarray) -> Iterator[dict]:
-        padded = np.concatenate((words, np.zeros(LONGEST, np.int64)))
+        padded = np.concatenate((words, np.zeros(LONGEST, np.int64))).astype(np.int32)
         columns = [padded[i : i + len(words)] for i in range(LONGEST)]
         for i in range(1, LONGEST):
             columns[i] = np.where(columns[i - 1] > 0, columns[i], 0)
@@ -170,7 +184,8 @@ class _Shard:
         columns = [c[phrases] for c in columns]
         # Phrases with the same first two words meet in one range.
         part = (_mix(hashes[columns[0]] * _M1 + hashes[columns[1]]) % np.uint64(self.ranges)).astype(np.int64)
-        order = np.lexsort((columns[2] << 32 | columns[3], columns[0] << 32 | columns[1], part))
+        first, last = (columns[i].astype(np.int64) << 32 | columns[i + 1] for i in (0, 2))
+        order = np.lexsort((last, first, part))
         part, columns = part[order], [c[order] for c in columns]
         bounds = [*_starts(part), len(part)]
         for a, b in zip(bounds, bounds[1:]):
@@ -203,13 +218,7 @@ PHRASES = "lang string, words array<long>, word string, count long"
 def _frequent(least: int):
     def run(key: tuple, sections: pa.Table) -> pa.Table:
         """Frequent phrases and words of a range, and under no word at all the number of all words."""
-        automata = []
-        for alphabet, arrays in zip(sections["alphabet"], sections["automaton"]):
-            if arrays.is_valid:
-                arrays = [_unpack(a.as_py()) for a in arrays]
-                alphabet = np.frombuffer(alphabet.as_py(), np.int64)
-                arrays[1::4] = [alphabet[word] for word in arrays[1::4]]
-                automata.append(arrays)
+        automata = [_Stored(*s) for s in zip(sections["alphabet"], sections["automaton"]) if s[1].is_valid]
         words, names, counts = [], [], []
         for columns, count in unite_automata(automata, least):
             if len(columns) > 1:
