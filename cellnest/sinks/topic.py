@@ -81,13 +81,17 @@ def records(df: DataFrame, topic: str, key: str = "key", value: str = "value") -
 
 
 def publish(recs: DataFrame, settings: TopicSettings, outbox: str | None = None) -> None:
-    """Hand every record to the broker (or to the outbox folder when no servers are set)."""
+    """Hand every record to the broker (or to the outbox folder when no servers are set).
+
+    A column ``headers`` with names and binary values is sent along.
+    """
+    recs = recs.select("topic", "key", "value", *[c for c in recs.columns if c == "headers"])
     if settings.bootstrap_servers:
-        recs.select("topic", "key", "value").write.format("kafka").options(**settings.writer_options()).save()
+        recs.write.format("kafka").options(**settings.writer_options()).save()
         return
     if outbox is None:
         raise ValueError("no bootstrap servers configured and no outbox folder given")
-    recs.select("topic", "key", "value").write.mode("append").parquet(outbox)
+    recs.write.mode("append").parquet(outbox)
 
 
 def read_outbox(spark: SparkSession, outbox: str) -> DataFrame:

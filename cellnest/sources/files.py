@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -126,6 +126,13 @@ def read_source(spark: SparkSession, source: Source, load_date: str | date | Non
     return snapshot_filter(df, load_date)
 
 
+def is_json_object(text: str) -> Column:
+    """Whether a column's text is one complete JSON object; null counts as none."""
+    # Placed between other fields, the text leaves them intact only if it is one whole value.
+    keys = F.json_object_keys(F.concat(F.lit('{"v":'), F.col(text), F.lit(',"end":1}')))
+    return F.coalesce(F.ltrim(F.col(text)).startswith("{") & (keys == F.array(F.lit("v"), F.lit("end"))), F.lit(False))
+
+
 def json_scan(df: DataFrame, text_col: str, schema: T.StructType, into: str = "event") -> DataFrame:
     """Parse JSON text under a declared nested schema; omitted fields are null.
 
@@ -134,10 +141,7 @@ def json_scan(df: DataFrame, text_col: str, schema: T.StructType, into: str = "e
     than declared is null and the rest stays.
     """
     parsed = F.from_json(F.col(text_col), schema, {"mode": "PERMISSIVE", "timeZone": "UTC"})
-    # Placed between other fields, the text leaves them intact only if it is one whole value.
-    keys = F.json_object_keys(F.concat(F.lit('{"v":'), F.col(text_col), F.lit(',"end":1}')))
-    valid = F.ltrim(F.col(text_col)).startswith("{") & (keys == F.array(F.lit("v"), F.lit("end")))
-    return df.withColumn("valid", F.coalesce(valid, F.lit(False))).withColumn(into, F.when(F.col("valid"), parsed))
+    return df.withColumn("valid", is_json_object(text_col)).withColumn(into, F.when(F.col("valid"), parsed))
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from cellnest.plans import events, feeds, history, landing, network, published, reports
+from cellnest.plans import events, feeds, history, landing, network, profile, published, reports
 from cellnest.session import run_folder
 from cellnest.streaming import links as stream_links
 from cellnest.streaming import published as stream_published
@@ -65,6 +65,7 @@ CASES = [
     (feeds.accounts_of_snapshot, feeds.SNAPSHOT_FILTER_SQL),
     (feeds.owner_links, feeds.READ_SOURCE_SQL),
     (landing.manifest_reconciliation, landing.MANIFEST_RECONCILIATION_SQL),
+    (profile.feed_profile, profile.FEED_PROFILE_SQL),
     (network.shared_party_accounts, network.SHARED_PARTY_ACCOUNTS_SQL),
     (stream_links.stream_party_list_state, stream_links.STREAM_PARTY_LIST_STATE_SQL),
     (stream_published.stream_published_dedup, stream_published.STREAM_PUBLISHED_DEDUP_SQL),
