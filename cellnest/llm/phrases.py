@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +29,9 @@ from cellnest.llm.common import WordNumbers, documents, stored
 
 LONGEST = 4
 # Words of a shard: its automata are built together.
-SHARD_WORDS = 1 << 21
+SHARD_WORDS = 1 << 20
 # Most text whose phrases meet in one task; in smaller corpora ranges shrink along with the square root of the size.
-RANGE_BYTES, SECTION_BYTES = 1 << 28, 200_000
+RANGE_BYTES, SECTION_BYTES = 1 << 28, 800_000
 _END = b"\n"
 # Signs that end a piece of text become line ends, tabs become blanks.
 _SIGNS = bytes.maketrans(b".,;:!?\n\v\f\r\t", _END * 10 + b" ")
@@ -162,9 +163,9 @@ class _Shard:
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, self.numbers), np.uint64, len(self.numbers))
         for lang, texts in self.texts.items():
             words = np.concatenate(texts)
-            rows = [*self._word_counts(words, names, hashes), *self._automata(words, hashes)]
-            if rows:
-                yield pa.RecordBatch.from_pylist([{"_lang": lang, **row} for row in rows], schema=SECTION)
+            # One at a time, so that neither side holds all automata of a shard.
+            for row in chain(self._word_counts(words, names, hashes), self._automata(words, hashes)):
+                yield pa.RecordBatch.from_pylist([{"_lang": lang, **row}], schema=SECTION)
 
     def _word_counts(self, words: np.ndarray, names: pa.Array, hashes: np.ndarray) -> Iterator[dict]:
         counts = np.bincount(words, minlength=len(names))
