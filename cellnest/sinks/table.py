@@ -25,9 +25,13 @@ def write_table(
     the partitions present in ``df``, leaving the others as they are.  With
     ``only``, the value of a single partition column that all rows have, that
     partition is replaced even if ``df`` is empty.
+
+    Rows are gathered by partition before they are written, in tasks of even size, so
+    that the number of files grows with the bytes only.
     """
     spark = df.sparkSession
     cols = list(partition_by)
+    df = df.hint("rebalance", *cols)
     if spark.catalog.tableExists(name):
         table_cols = spark.table(name).columns
         key = "spark.sql.sources.partitionOverwriteMode"

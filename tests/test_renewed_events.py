@@ -189,7 +189,7 @@ def test_parts_join_to_the_whole_event(spark, sf0001):
 def test_small_files_are_merged_once(spark, sf0001):
     folder = run_folder(spark, "scattered")
     for load_date, files in (("2026-10-01", 9), ("2026-10-02", 1), ("2026-10-03", 30)):
-        write_partitioned(outputs.dated_events(spark, sf0001, load_date).repartition(files), folder, ["load_date"])
+        write_partitioned(outputs.dated_events(spark, sf0001, load_date).repartition(files), folder, ["load_date"], rebalance=False)
     events = lambda: Counter(r.value for r in C.contract_messages(read_partitioned(spark, folder, outputs.STORED_EVENT)).collect())
     names = lambda: {f for f in spark.read.parquet(folder).inputFiles()}
     before, files, target = events(), names(), 60_000
