@@ -54,12 +54,12 @@ def schema_ab():
 
 def test_a_late_file_replaces_only_its_own_rows(spark, sf0001):
     folder = run_folder(spark, "late-file")
-    judged = lines.judge(landing.landing_lines(spark, sf0001), "parties")
-    landing.land_feed(judged, "parties", folder)
+    raw = landing.landing_lines(spark, sf0001)
+    landing.land_feed(raw, "parties", folder)
     counts = lambda: (landing.read_landed(spark, folder, "parties").count(), landing.read_quarantine(spark, folder, ["parties"]).count())
     before = counts()
-    again = judged.agg(F.max("file_name")).first()[0]
-    landing.land_feed(judged.where(F.col("file_name") == again), "parties", folder)
+    again = raw.where("feed = 'parties'").agg(F.max("file_name")).first()[0]
+    landing.land_feed(raw.where(F.col("file_name") == again), "parties", folder)
     assert counts() == before and all(before)
 
 
@@ -94,3 +94,15 @@ def test_long_chains_are_one_component(spark):
     links = [(i, i + d) for i in range(300) for d in (0, 1)]
     got = bipartite_components(spark, spark.createDataFrame(links, "l int, r int"), "l", "r").collect()
     assert {r.component for r in got} == {0}
+
+
+def test_a_corrected_file_replaces_all_it_brought(spark):
+    folder = run_folder(spark, "corrected")
+    # Made-up files: one is sent with a fault, then mended and with another date, then with its header alone.
+    header = "load_date,account_id,party_id,relation_type,relation_start_date"
+    good, broken, moved = "2026-10-03,a,p,OWNER,", "2026-10-03,a,p", "2026-10-04,a,p,OWNER,"
+    for sent, want in (([good, broken], (2, 1)), ([moved, moved], (3, 0)), ([], (1, 0))):
+        files = {"corrected.csv": [header, *sent]} | ({"other.csv": [header, good]} if broken in sent else {})
+        rows = [("parties", name, n, line) for name, texts in files.items() for n, line in enumerate(texts, 1)]
+        landing.land_feed(spark.createDataFrame(rows, "feed string, file_name string, line_no long, line string"), "parties", folder)
+        assert (landing.read_landed(spark, folder, "parties").count(), landing.read_quarantine(spark, folder, ["parties"]).count()) == want
