@@ -10,9 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # JSON writer settings for published events: instants in UTC with milliseconds
-# and a Z suffix, dates as yyyy-MM-dd.  Null fields are dropped by to_json.
+# and a Z suffix, dates as yyyy-MM-dd.  Times without a zone count as UTC.
+# Null fields are dropped by to_json.
 JSON_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'",
     "dateFormat": "yyyy-MM-dd",
     "timeZone": "UTC",
 }

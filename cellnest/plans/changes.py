@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +22,17 @@ def _deleted_entry(entry: Column) -> Column:
     return F.struct(*[F.when(entry[c].isNotNull(), deleted(entry[c]["newValue"])).alias(c) for c in C.PARTY_CELLS])
 
 
+def delete_messages(old: Sequence[DataFrame], new: Sequence[DataFrame]) -> DataFrame:
+    """Delete events of the accounts in ``old`` and not in ``new``, each active accounts, links and addresses of a date."""
+    accounts, parties, addresses = old
+    gone = accounts.join(new[0].select("account_id"), "account_id", "left_anti").dropDuplicates(["account_id"])
+    links = parties.join(gone.select("account_id"), "account_id", "left_semi")
+    cells = [deleted(F.col("payload")[c]["newValue"]).alias(c) for c in C.CONTRACT_CELLS]
+    relations = F.transform("payload.partyRelations", _deleted_entry).alias("partyRelations")
+    events = C.contract_events(gone, links, addresses).withColumn("payload", F.struct(*cells, relations))
+    return to_messages(events, "payload.contractIdentifier.oldValue")
+
+
 def contract_delete_events(
     spark: SparkSession, root: str, old: str | date = PREVIOUS_DATE, new: str | date = RUN_DATE
 ) -> DataFrame:
@@ -30,14 +42,7 @@ def contract_delete_events(
     ``oldValue`` under the operation DELETE, so a consumer can drop all of it.
     Only the links of such accounts are joined and nested.
     """
-    accounts, parties, addresses = snapshot_inputs(spark, root, old)
-    still_active = snapshot_inputs(spark, root, new)[0].select("account_id")
-    gone = accounts.join(still_active, "account_id", "left_anti").dropDuplicates(["account_id"])
-    links = parties.join(gone.select("account_id"), "account_id", "left_semi")
-    cells = [deleted(F.col("payload")[c]["newValue"]).alias(c) for c in C.CONTRACT_CELLS]
-    relations = F.transform("payload.partyRelations", _deleted_entry).alias("partyRelations")
-    events = C.contract_events(gone, links, addresses).withColumn("payload", F.struct(*cells, relations))
-    return to_messages(events, "payload.contractIdentifier.oldValue")
+    return delete_messages(snapshot_inputs(spark, root, old), snapshot_inputs(spark, root, new))
 
 
 def _relation_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -58,20 +63,11 @@ def _relation_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def contract_update_events(
-    spark: SparkSession, root: str, old: str | date = PREVIOUS_DATE, new: str | date = RUN_DATE
-) -> DataFrame:
-    """One keyed JSON event per account that is active on both dates and whose event would differ.
-
-    The payload holds only what changed: a cell with both values for each
-    attribute, and the party entries that came or went.  Instants are compared
-    as published, in milliseconds.  Of several different rows of an account on
-    one date the smallest stands for it.
-    """
+def update_messages(old: Sequence[DataFrame], new: Sequence[DataFrame]) -> DataFrame:
+    """Update events of the accounts in both ``old`` and ``new``, each active accounts, links and addresses of a date."""
     instant = lambda c: F.date_trunc("millisecond", c)
     states, entries = [], []
-    for day in (old, new):
-        accounts, parties, addresses = snapshot_inputs(spark, root, day)
+    for accounts, parties, addresses in (old, new):
         cells = C.contract_projection(accounts.withColumn("account_start_date", instant("account_start_date")))
         states.append(cells.groupBy("account_id").agg(F.min(F.struct(*[F.col(c)["newValue"].alias(c) for c in C.CONTRACT_CELLS])).alias("state")))
         entries.append(C.relation_address_join(parties.withColumn("relation_start_date", instant("relation_start_date")), addresses))
@@ -84,3 +80,16 @@ def contract_update_events(
     rows = accounts.join(_relation_changes(*entries), "account_id", "left")
     some = F.coalesce(*[F.when(F.col(c).isNotNull(), True) for c in [*C.CONTRACT_CELLS[1:], "partyRelations"]])
     return to_messages(to_events(rows.where(some), "account_id", [*C.CONTRACT_CELLS, "partyRelations"]))
+
+
+def contract_update_events(
+    spark: SparkSession, root: str, old: str | date = PREVIOUS_DATE, new: str | date = RUN_DATE
+) -> DataFrame:
+    """One keyed JSON event per account that is active on both dates and whose event would differ.
+
+    The payload holds only what changed: a cell with both values for each
+    attribute, and the party entries that came or went.  Instants are compared
+    as published, in milliseconds.  Of several different rows of an account on
+    one date the smallest stands for it.
+    """
+    return update_messages(snapshot_inputs(spark, root, old), snapshot_inputs(spark, root, new))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,39 +85,70 @@ def account_current_upsert(spark: SparkSession, root: str) -> DataFrame:
     return current
 
 
+MERGES = T.StructType([T.StructField("merge", T.LongType()), T.StructField("load_date", T.DateType())])
+
+
+def valid_merges(merges: list[tuple[int, date]]) -> list[tuple[int, date]]:
+    """The merges that make up a history, oldest date first.
+
+    A snapshot merged again takes the place of its earlier merge and of all merges of later
+    dates, which were built on that one.
+    """
+    valid: list[tuple[int, date]] = []
+    for merge, day in sorted(merges, reverse=True):
+        if not valid or day < valid[-1][1]:
+            valid.append((merge, day))
+    return valid[::-1]
+
+
 def merged_history(
     spark: SparkSession, rows: DataFrame, key: str, columns: list[str], dates: list, folder: str | None = None
 ) -> DataFrame:
-    """Maintain a versioned history of ``rows`` in ``folder``, merging one snapshot after the other.
+    """Maintain a versioned history of ``rows`` in ``folder``, merging the snapshots of ``dates`` one after the other.
 
-    Each merge adds a part with the versions it closed and those still open; it
-    reads only the open ones of the part before.  The history is every closed
-    version and the last part's open ones.
+    A later call on the same folder goes on from the snapshot before its own ones and reads
+    only the versions still open then.  Each merge adds a part with the versions it
+    closed and those that are open, and counts once it is listed, after its rows: a run that stops
+    in between leaves the history as it was.  The history is every closed version and
+    the last part's open ones.
     """
     folder = folder or run_folder(spark, "history")
     fields = rows.select(key, *columns).schema.fields
     extra = [T.StructField("valid_from", T.DateType()), T.StructField("valid_to", T.DateType()), T.StructField("is_current", T.BooleanType())]
-    current = spark.createDataFrame([], T.StructType([*fields, *extra]))
-    closed = current
-    for i, d in enumerate(dates):
-        snapshot = rows.where(F.col("load_date") == F.lit(d))
-        current = _persist(spark, S.merge_versions(current, snapshot, key, columns, d), f"{folder}/merge-{i}")
-        closed = closed.union(current.where("not is_current"))
-    return closed.union(current.where("is_current"))
-
-
-def account_history_scd2(spark: SparkSession, root: str) -> DataFrame:
-    """Account history as versions with validity ranges, kept as a table that each snapshot updates."""
+    schema = T.StructType([*fields, *extra])
+    part = lambda merge: f"{folder}/merge-{merge}"
+    versions = lambda merges: spark.read.schema(schema).parquet(*map(part, merges)) if merges else spark.createDataFrame([], schema)
+    # Creates the list on the first call and changes nothing later.
+    spark.createDataFrame([], MERGES).write.mode("append").parquet(f"{folder}/merges")
+    merges = [tuple(r) for r in spark.read.schema(MERGES).parquet(f"{folder}/merges").collect()]
+    for day in dates:
+        day = date.fromisoformat(str(day))
+        before = [merge for merge, d in valid_merges(merges) if d < day]
+        # A merge that stopped half-way may have left a part behind, so numbers follow the clock.
+        merge = max([time.time_ns() // 1_000, *(m + 1 for m, _ in merges)])
+        S.merge_versions(versions(before[-1:]), rows.where(F.col("load_date") == F.lit(day)), key, columns, day).write.parquet(part(merge))
+        spark.createDataFrame([(merge, day)], MERGES).coalesce(1).write.mode("append").parquet(f"{folder}/merges")
+        merges.append((merge, day))
+    valid = [merge for merge, _ in valid_merges(merges)]
+    return versions(valid).where("not is_current").union(versions(valid[-1:]).where("is_current"))
+
+
+def account_history_scd2(spark: SparkSession, root: str, dates: list | None = None, folder: str | None = None) -> DataFrame:
+    """Account history as versions with validity ranges, kept as a table that each snapshot updates.
+
+    A daily run names its own date and the folder of the stored history; by default all snapshots
+    are merged into a new one.
+    """
     attrs = [c for c in ACCOUNT_COLUMNS if c != "account_id"]
-    return merged_history(spark, load(spark, root, "accounts"), "account_id", attrs, snapshot_dates(spark, root))
+    return merged_history(spark, load(spark, root, "accounts"), "account_id", attrs, dates or snapshot_dates(spark, root), folder)
 
 
-def party_address_history_scd2(spark: SparkSession, root: str) -> DataFrame:
-    """History of each party's set of addresses as versions with validity ranges."""
+def party_address_history_scd2(spark: SparkSession, root: str, dates: list | None = None, folder: str | None = None) -> DataFrame:
+    """History of each party's set of addresses as versions with validity ranges, continued like that of the accounts."""
     rows = load(spark, root, "party_address").where(F.col("party_id").isNotNull())
     addresses = F.sort_array(F.collect_set(F.struct(*schemas.ADDRESS_FIELDS)))
     sets = rows.groupBy("party_id", "load_date").agg(addresses.alias("addresses"))
-    return merged_history(spark, sets, "party_id", ["addresses"], snapshot_dates(spark, root, "party_address"))
+    return merged_history(spark, sets, "party_id", ["addresses"], dates or snapshot_dates(spark, root, "party_address"), folder)
 
 
 # Reference SQL (DuckDB dialect) of the snapshot comparisons.

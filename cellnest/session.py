@@ -6,7 +6,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -38,6 +38,13 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark)}/cellnest-runs/{name}-{uuid.uuid4().hex}"
 
 
+def stored_once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a folder of this run and read back: random ids in it stay the same from then on."""
+    folder = run_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def table_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder in the warehouse for a permanent table."""
     return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/cellnest-tables/{name}-{uuid.uuid4().hex}"
