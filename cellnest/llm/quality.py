@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,6 +20,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from cellnest.llm.common import documents, stored
 
@@ -172,10 +172,10 @@ def described(docs: DataFrame) -> DataFrame:
     return source.mapInArrow(run, f"doc_id {kind}, place double, turn int, words binary, outward binary")
 
 
-def with_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add the ``label`` that ``labels(doc_id, label)`` has for a document, or null; the result is stored."""
+def known_labels(labels: DataFrame) -> DataFrame:
+    """One row ``doc_id, label`` for each document that has a label, stored; of several labels the smallest counts."""
     known = labels.where("doc_id IS NOT NULL AND label IS NOT NULL").groupBy("doc_id").agg(F.min("label").alias("label"))
-    return stored(rows.join(known, "doc_id", "left"), "described-documents")
+    return stored(known, "known-labels")
 
 
 class _Sure:
@@ -208,52 +208,63 @@ class _Sure:
         return steps[:, -1]
 
 
-def _count_margins(free: DataFrame, sure: _Sure, rounds: int) -> np.ndarray:
-    """Count the documents not yet taken by view, step of their margin and turn."""
+def _count_margins(rows: DataFrame, known: DataFrame, sure: _Sure, rounds: int) -> np.ndarray:
+    """Count the documents without a label and not yet taken by view, step of their margin and turn.
+
+    Only ids and steps are joined with the labels, never the documents' features.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: Counter[int] = Counter()
         for batch in batches:
-            for turn, *views in zip(*(batch.column(c).to_pylist() for c in ("turn", "words", "outward")), strict=True):
+            kept, cells = [], []
+            for i, (turn, *views) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("turn", "words", "outward")), strict=True)):
                 steps = sure.steps(views, rounds)
                 if steps is not None:
-                    found.update((view * MARGINS + int(step)) * TURNS + turn for view, step in enumerate(steps))
-        yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.int64())], names=["cell", "n"])
+                    kept.append(i)
+                    cells.append([(view * MARGINS + int(step)) * TURNS + turn for view, step in enumerate(steps)])
+            columns = [batch.column("doc_id").take(pa.array(kept, pa.int64())), *(pa.array([c[i] for c in cells], pa.int32()) for i in range(2))]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "by_words", "by_outward"])
 
-    cells = free.mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    free = rows.mapInArrow(run, f"doc_id {kind}, by_words int, by_outward int").join(known, "doc_id", "left_anti")
+    cells = free.select(F.explode(F.array("by_words", "by_outward")).alias("cell")).groupBy("cell").agg(F.count("*").alias("n")).toArrow()
     counts = np.zeros(2 * MARGINS * TURNS, np.int64)
     counts[cells["cell"].to_numpy()] = cells["n"].to_numpy()
     return counts.reshape(2, MARGINS, TURNS)
 
 
-def _surest(free: DataFrame, sure: _Sure, last: np.ndarray) -> list:
-    """``learner, label, row`` of the newly taken documents up to turn ``last[teacher, label]``."""
+def _surest(rows: DataFrame, known: DataFrame, sure: _Sure, last: np.ndarray) -> list:
+    """``learner, label, row`` of the newly taken documents without a label up to turn ``last[teacher, label]``."""
     rounds = sure.low.shape[1] - 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for turn, *views in zip(*(batch.column(c).to_pylist() for c in ("turn", "words", "outward")), strict=True):
+            for key, turn, *views in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "turn", "words", "outward")), strict=True):
                 steps = sure.steps(views, rounds) if turn <= last.max() else None
                 for teacher, step in enumerate(() if steps is None else steps):
                     good = step >= sure.high[teacher, -1]
                     if (good or step <= sure.low[teacher, -1]) and turn <= last[teacher, int(good)]:
-                        found.append((1 - teacher, int(good), views[1 - teacher]))
-            columns = [pa.array([f[i] for f in found], kind) for i, kind in enumerate((pa.int32(), pa.int32(), pa.binary()))]
-            yield pa.RecordBatch.from_arrays(columns, names=["learner", "label", "row"])
+                        found.append((key, 1 - teacher, int(good), views[1 - teacher]))
+            columns = [pa.array([f[i] for f in found], kind) for i, kind in enumerate((id_kind, pa.int32(), pa.int32(), pa.binary()))]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "learner", "label", "row"])
 
-    return sorted(free.mapInArrow(run, "learner int, label int, row binary").collect())
+    id_kind = to_arrow_type(rows.schema["doc_id"].dataType)
+    found = rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, learner int, label int, row binary")
+    return sorted(found.join(known, "doc_id", "left_anti").select("learner", "label", "row").collect())
 
 
-def co_train(rows: DataFrame, labelled_rows: int = LABELLED_ROWS, sure_rows: int = SURE_ROWS, rounds: int = ROUNDS) -> list[Linear]:
-    """Fit a classifier for each view of the stored ``rows``, which come from ``with_labels``.
+def co_train(
+    rows: DataFrame, labelled: DataFrame, labelled_rows: int = LABELLED_ROWS, sure_rows: int = SURE_ROWS, rounds: int = ROUNDS
+) -> list[Linear]:
+    """Fit a classifier for each view of the stored ``rows``, which come from ``described``, with labels from ``known_labels``.
 
     Every round ranks all documents without a label.  Every fourth labelled row
     only calibrates.  Without labels of both classes there is nothing to learn:
     the result is empty.
     """
-    total, known_rows = rows.agg(F.count("*"), F.count("label")).first()
-    chosen = rows.where("label IS NOT NULL").where(F.col("place") <= labelled_rows / max(known_rows, 1))
+    total, known_rows = rows.count(), rows.select("doc_id").join(labelled, "doc_id").count()
+    chosen = rows.where(F.col("place") <= labelled_rows / max(known_rows, 1)).join(labelled, "doc_id")
     given = {r["doc_id"]: r for r in sorted(chosen.collect(), key=lambda r: (r["place"], r["words"]))}.values()
     labels = np.array([r["label"] for r in given])
     if len(labels) < 8 or len(np.unique(labels)) < 2:
@@ -266,7 +277,7 @@ def co_train(rows: DataFrame, labelled_rows: int = LABELLED_ROWS, sure_rows: int
     fit = lambda: [fit_linear(r, y, n) for r, y, n in zip(known, truth, features, strict=True)]
     models = fit()
 
-    free = rows.where("label IS NULL").select("turn", "words", "outward")
+    views_of = rows.select("doc_id", "turn", "words", "outward")
     take = int((total - known_rows) * TAKEN_PER_ROUND)
     positive = float(labels.mean())
     good = max(1, round(take * positive))
@@ -275,7 +286,7 @@ def co_train(rows: DataFrame, labelled_rows: int = LABELLED_ROWS, sure_rows: int
     sure = _Sure()
     for done in range(rounds if take >= 2 else 0):
         sure.add_models(models)
-        counts = _count_margins(free, sure, done)
+        counts = _count_margins(views_of, labelled, sure, done)
         if counts[0].sum() < good + bad:
             break
         low, high, last = [], [], np.zeros((2, 2), np.int64)
@@ -291,7 +302,7 @@ def co_train(rows: DataFrame, labelled_rows: int = LABELLED_ROWS, sure_rows: int
             for label, taken in enumerate((by_step[: bottom + 1], by_step[top:])):
                 last[view, label] = np.searchsorted(np.cumsum(taken.sum(axis=0)), most[label], side="right") - 1
         sure.add_borders(low, high)
-        found = _surest(free, sure, last)
+        found = _surest(views_of, labelled, sure, last)
         for learner in range(2):
             mine = [r for r in found if r["learner"] == learner]
             known[learner] = known[learner] + [_unpacked(r["row"]) for r in mine]
@@ -304,7 +315,7 @@ def co_train(rows: DataFrame, labelled_rows: int = LABELLED_ROWS, sure_rows: int
 
 def train(docs: DataFrame, labels: DataFrame) -> list[Linear]:
     """Fit both views on ``docs``, some of which have a label in ``labels(doc_id, label)``."""
-    return co_train(with_labels(described(docs), labels))
+    return co_train(stored(described(docs), "described-documents"), known_labels(labels))
 
 
 def score(docs: DataFrame, models: list[Linear]) -> DataFrame:
@@ -339,5 +350,5 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score all documents by the quality labels that some of them have; ``kept`` are those more likely good than not."""
     docs = documents(spark, sf_dir)
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
-    rows = with_labels(described(docs), labels)
-    return score_described(rows, co_train(rows)).withColumn("kept", F.coalesce(F.col("score") >= 0.5, F.lit(True)))
+    rows = stored(described(docs), "described-documents")
+    return score_described(rows, co_train(rows, known_labels(labels))).withColumn("kept", F.coalesce(F.col("score") >= 0.5, F.lit(True)))
