@@ -19,10 +19,12 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
-# A passage ends with its paragraph, its sentence, or after this many characters.
-PASSAGE = re.compile(r"[^\n.!?]{1,240}[.!?]*")
+# A passage ends with its paragraph, its sentence, or after this many characters.  Each character
+# of a text lies in one passage.
+PASSAGE = re.compile(r"[^\n.!?]{1,240}[.!?\n]*|[.!?\n]+")
 HASHES = 3
-LEAST_CELLS = 8
+# A fingerprint's size doesn't follow its text's: larger differences are found in larger tables, made when needed.
+LEAST_CELLS, MOST_CELLS = 8, 64
 _M1, _M2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
 
@@ -34,7 +36,7 @@ def _mix(x: np.ndarray) -> np.ndarray:
 
 def passage_digests(text: str) -> np.ndarray:
     """One 64-bit digest for each passage; the second and later copies of one get digests of their own."""
-    counts = Counter(p for found in PASSAGE.findall(text) if (p := found.strip()))
+    counts = Counter(PASSAGE.findall(text))
     times = np.fromiter(counts.values(), np.int64, len(counts))
     digests = np.repeat(np.fromiter(map(xxhash.xxh3_64_intdigest, counts), np.uint64, len(counts)), times)
     copy = np.arange(len(digests)) - np.repeat(np.cumsum(times) - times, times)
@@ -43,8 +45,8 @@ def passage_digests(text: str) -> np.ndarray:
 
 
 def cells_for(passages: int) -> int:
-    """Cells of a text's own fingerprint: a power of two, enough for half of its passages to differ."""
-    return max(LEAST_CELLS, 1 << (passages + passages // 2).bit_length())
+    """Cells of a text's own fingerprint: a power of two, in a short text enough for half of its passages to differ."""
+    return min(MOST_CELLS, max(LEAST_CELLS, 1 << (passages + passages // 2).bit_length()))
 
 
 class Tables:
@@ -119,7 +121,7 @@ def fingerprint_texts(digests: Sequence[np.ndarray]) -> list[str]:
 def differences(old: Sequence[np.ndarray], new: Sequence[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each pair of texts, the passage digests that only the old and only the new one has.
 
-    The tables start at the size of the larger fingerprint and double for those
+    The tables start at the size of the larger fingerprint and grow fourfold for those
     pairs whose difference doesn't peel.
     """
     out: list[tuple[np.ndarray, np.ndarray]] = [(np.zeros(0, np.uint64),) * 2] * len(old)
@@ -138,7 +140,7 @@ def differences(old: Sequence[np.ndarray], new: Sequence[np.ndarray]) -> list[tu
             part = slice(edge[at], edge[at + 1])
             out[todo[at]] = (digest[part][sign[part] > 0], digest[part][sign[part] < 0])
         todo = todo[~empty]
-        cells[todo] *= 2
+        cells[todo] *= 4
     return out
 
 

@@ -263,6 +263,33 @@ def test_shards_are_even_whole_and_gapless(spark, odd_rows):
     assert sum(len(s) > 1 for s in shards.values()) <= 1
 
 
+def test_equal_texts_stay_together_if_a_shard_can_hold_them(spark):
+    rng = random.Random(9)
+    # Four texts that fill 0.9, 0.8, 0.6 and 0.3 of a shard, among many small ones.
+    copies = [f"text {i} " * 10 for i, n in enumerate((900, 800, 600, 300)) for _ in range(n)]
+    texts = copies + [random_text(rng, 20) for _ in range(9_000)]
+    rest = sum(len(t.encode()) + 1 for t in texts[2_600:])
+    filler = (16_000 * 81 - 2_600 * 81 - rest) // 81
+    texts += [f"{i:080d}" for i in range(max(filler, 0))]
+    rows = [(i, t, None, f"s{i % 5}") for i, t in enumerate(texts)]
+    got = curve_shards.curve_shards(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    shards, size = defaultdict(set), Counter()
+    for r in got:
+        shards[texts[r.doc_id]].add(r.shard)
+        size[r.shard] += r.size
+    assert len(got) == len(rows) and all(len(s) == 1 for s in shards.values())
+    assert len(size) == 16 and max(size.values()) < 1.05 * min(size.values())
+
+
+def test_a_reader_of_one_source_skips_most_shards(spark):
+    rng = random.Random(10)
+    rows = [(i, random_text(rng, rng.choice((3, 30, 300))), rng.choice(("de", "en", "fr")), f"site{rng.randrange(40):02}") for i in range(6_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    shards = curve_shards.curve_shards(docs).join(docs, "doc_id").groupBy("shard").agg(F.min("source").alias("low"), F.max("source").alias("high")).collect()
+    opened = [sum(r.low <= f"site{i:02}" <= r.high for r in shards) for i in range(40)]
+    assert sum(opened) / len(opened) < 8
+
+
 def test_written_shards_hold_every_document_once(spark, odd):
     unique = odd.dropDuplicates(["doc_id"])
     folder = run_folder(spark, "test-shards")
@@ -282,9 +309,18 @@ def test_fingerprints_recover_the_difference():
 
 def test_short_passages_repeated_thousands_of_times_peel():
     old = fingerprints.passage_digests("A! B! C.\nIS!! ON!! THE!! " * 3_000)
-    assert len(np.unique(old)) == len(old) == 18_000
+    assert len(np.unique(old)) == len(old) == 18_001
     [(gone, added)] = fingerprints.differences([old], [old[:5]])
-    assert (len(gone), len(added)) == (17_995, 0)
+    assert (len(gone), len(added)) == (17_996, 0)
+
+
+def test_fingerprints_cover_every_character_and_stay_small():
+    texts = ["", ".", "...", "abc.", "?!\nabc.", "abc. ", "abc.\n", " abc.", "a\nb", "a b", "\n", "\n\n", "x" * 240, "x" * 241]
+    prints = fingerprints.fingerprint_texts([fingerprints.passage_digests(t) for t in texts])
+    assert len(set(prints)) == len(texts)
+    assert all("".join(fingerprints.PASSAGE.findall(t)) == t for t in texts)
+    long = "".join(f"Sentence {i}. " for i in range(20_000))
+    assert len(fingerprints.fingerprint_texts([fingerprints.passage_digests(long)])[0]) < 2_000
 
 
 def test_fingerprints_of_odd_texts(odd):
