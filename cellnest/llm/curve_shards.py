@@ -1,13 +1,15 @@
 """Sharding along a Hilbert curve, so that files can be skipped on several columns at once.
 
-Language, source and length are each quantised to 16 steps; the cell they
-form has a place on a Hilbert curve.  The curve is cut into runs of equal
+Language, source and length are each quantised to 16 steps, names in sorted order and
+steps of about equally many rows; the cell they form has a place on a Hilbert curve.  The curve is cut into runs of equal
 bytes, one per shard.  Neighbours on the curve are close in every dimension,
 so each shard covers a narrow range of all three.
 """
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -19,8 +21,8 @@ BITS = 4
 STEPS = 1 << BITS
 # Texts of one cell are ordered by hash in this many buckets.
 BUCKETS = 256
-# A group of equal texts larger than this part of a shard is spread; smaller ones stay together.
-WHOLE_GROUP = 0.25
+# Groups of equal texts above a shard's bytes divided by this get their shards one by one, before all others.
+LARGE_GROUPS = 64
 
 
 def hilbert_index(point: tuple[int, ...], bits: int = BITS) -> int:
@@ -61,8 +63,33 @@ def curve(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(cells, "_lang int, _source int, _length int, curve_index int")
 
 
-def _category(value: Column) -> Column:
-    return F.pmod(F.xxhash64(value), F.lit(STEPS)).cast("int")
+def name_steps(rows: DataFrame, column: str) -> Column:
+    """The step of a text column's value: names in sorted order, each step holding about equally many rows.
+
+    Only the first name of each step comes to the driver.  Nulls come first.
+    """
+    counts = rows.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("_n"))
+    ranged = stored(counts.repartitionByRange(column).withColumn("_part", F.spark_partition_id()), f"names-{column}")
+    total = ranged.agg(F.sum("_n")).first()[0] or 1
+    middle = F.col("_before") + F.col("_n") / 2
+    step = F.least(F.floor(middle * STEPS / total), F.lit(STEPS - 1)).cast("int")
+    firsts = before(ranged, [], "_part", [column], F.col("_n"), "_before").groupBy(step.alias("step")).agg(F.min(column).alias("first")).collect()
+    return F.greatest(F.lit(0), F.lit(0), *[F.when(F.col(column) >= r["first"], r["step"]) for r in firsts])
+
+
+def place_large(groups: list[tuple[bytes, float, int]], share: float, shards: int) -> tuple[list[tuple[bytes, int]], list[int]]:
+    """Choose a shard for each ``(text, bytes before it on the curve, bytes)``; also return the bytes that each shard got.
+
+    The largest choose first: the shard nearest to their place that has room, or else the emptiest.
+    """
+    load, chosen = [0] * shards, []
+    for text, at, size in sorted(groups, key=lambda g: (-g[2], g[0])):
+        wish = min(int(at / share), shards - 1)
+        free = [s for s in range(shards) if load[s] + size <= share]
+        shard = min(free, key=lambda s: (abs(s - wish), s)) if free else min(range(shards), key=lambda s: (load[s], s))
+        load[shard] += size
+        chosen.append((text, shard))
+    return chosen, load
 
 
 def curve_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
@@ -70,9 +97,8 @@ def curve_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
 
     Sizes are the text's bytes in UTF-8 plus one; a null text has no bytes and
     counts as empty.  Shards are nearly equal in bytes.  Documents with equal texts lie in one shard,
-    at the place of the smallest id among them, unless they fill more than a
-    quarter of a shard: then they are spread over the stretch of the curve they
-    take up.  Slots are gapless from 0 and follow the curve.  Returns
+    at the place of the smallest id among them, unless no shard can hold them: then
+    they are spread over the stretch of the curve they take up.  Slots are gapless from 0 and follow the curve.  Returns
     ``doc_id, size, text_crc32, shard, slot, curve_index``.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -89,34 +115,44 @@ def curve_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     )
     lead = F.min_by(F.struct("lang", "source", "size"), F.struct("doc_id", "source", "lang"))
     groups = rows.groupBy("_text").agg(lead.alias("_lead"), F.sum("size").alias("_bytes"))
-    placed = groups.select(
+    placed = groups.select("_text", "_bytes", "_lead.*").select(
         "_text",
         "_bytes",
-        _category(F.col("_lead.lang")).alias("_lang"),
-        _category(F.col("_lead.source")).alias("_source"),
-        F.least(F.floor(F.log2(F.col("_lead.size"))), F.lit(STEPS - 1)).cast("int").alias("_length"),
+        name_steps(rows, "lang").alias("_lang"),
+        name_steps(rows, "source").alias("_source"),
+        F.least(F.floor(F.log2(F.col("size"))), F.lit(STEPS - 1)).cast("int").alias("_length"),
         F.pmod(F.xxhash64("_text"), F.lit(BUCKETS)).cast("int").alias("_bucket"),
     )
     placed = stored(placed.join(F.broadcast(curve(docs.sparkSession)), ["_lang", "_source", "_length"]), "shard-groups")
     total = placed.agg(F.sum("_bytes")).first()[0] or 1
     share = total / shards
+    # At most LARGE_GROUPS groups for each shard are large: they are placed first, the others fill what is left.
+    by_cell = {r["curve_index"]: r["_bytes"] for r in placed.groupBy("curve_index").agg(F.sum("_bytes").alias("_bytes")).collect()}
+    starts = dict(zip(sorted(by_cell), accumulate((by_cell[c] for c in sorted(by_cell)), initial=0)))
+    large = placed.where((F.col("_bytes") > share / LARGE_GROUPS) & (F.col("_bytes") <= share)).collect()
+    chosen, load = place_large([(bytes(g["_text"]), starts[g["curve_index"]], g["_bytes"]) for g in large], share, shards)
+    room = [max(share - x, 0) for x in load]
+    rest = max(total - sum(load), 1) / max(sum(room), 1)
+    ends = [x * rest for x in accumulate(room)][:-1]
+    fixed = docs.sparkSession.createDataFrame(chosen, "_text binary, _fixed int")
+    placed = placed.join(F.broadcast(fixed), "_text", "left").withColumn("_flow", F.when(F.col("_fixed").isNull(), F.col("_bytes")).otherwise(0))
     # Bytes before a group on the curve: those of earlier cells, of earlier buckets, and within its bucket.
-    cells = placed.groupBy("curve_index").agg(F.sum("_bytes").alias("_cell_bytes"))
+    cells = placed.groupBy("curve_index").agg(F.sum("_flow").alias("_cell_bytes"))
     earlier = W.orderBy("curve_index").rowsBetween(W.unboundedPreceding, -1)
     offsets = cells.select("curve_index", F.coalesce(F.sum("_cell_bytes").over(earlier), F.lit(0)).alias("_cell_start"))
-    ordered = before(placed, ["curve_index"], "_bucket", ["_text"], F.col("_bytes"), "_start").join(F.broadcast(offsets), "curve_index")
+    ordered = before(placed, ["curve_index"], "_bucket", ["_text"], F.col("_flow"), "_start").join(F.broadcast(offsets), "curve_index")
     start = F.col("_cell_start") + F.col("_start")
-    spread = F.col("_bytes") > WHOLE_GROUP * share
-    at = ordered.select("_text", "curve_index", start.alias("_start"), "_bytes", spread.alias("_spread"))
+    at = ordered.select("_text", "curve_index", start.alias("_start"), "_bytes", "_fixed", (F.col("_bytes") > share).alias("_spread"))
     # A group goes where its middle lies; a spread one deals its rows evenly along its stretch.
     part = F.when(F.col("_spread"), F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / float(1 << 20)).otherwise(0.5)
-    position = F.floor((F.col("_start") + part * F.col("_bytes")) / share)
+    position = F.col("_start") + part * F.col("_bytes")
+    passed = F.size(F.filter(F.lit(ends).cast("array<double>"), lambda end: end <= position)) if ends else F.lit(0)
     sharded = stored(
         rows.join(at, "_text").select(
             "doc_id",
             "size",
             "text_crc32",
-            F.least(position, F.lit(shards - 1)).cast("int").alias("shard"),
+            F.coalesce("_fixed", passed).alias("shard"),
             "curve_index",
             F.xxhash64("_text", "doc_id").alias("_order"),
         ),
