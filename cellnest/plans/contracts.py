@@ -138,18 +138,40 @@ def contract_events(
     carry every link of an account joins every one of its rows.  ``event_id``
     may refer to account columns (see ``stable_event_id``).
     """
+    return events_with_parties(accounts, party_relations(parties, addresses, carry), spec, event_id, event_time, carry)
+
+
+def events_with_parties(
+    accounts: DataFrame,
+    relations: DataFrame,
+    spec: EventSpec = EventSpec(),
+    event_id: Column | None = None,
+    event_time: str | Column | None = None,
+    carry: Sequence[str] = (),
+) -> DataFrame:
+    """Nested contract events of account rows and party lists that are already nested (see ``contract_events``)."""
     carry = list(carry)
     extras: list[Column | str] = list(carry)
     if event_id is not None:
         extras.append(event_id.alias("_event_id"))
-    contracts = contract_projection(accounts, extras)
-    rows = contract_party_join(contracts, party_relations(parties, addresses, carry), carry)
+    rows = contract_party_join(contract_projection(accounts, extras), relations, carry)
+    return nested_events(rows, spec, F.col("_event_id") if event_id is not None else None, event_time, carry)
+
+
+def nested_events(
+    rows: DataFrame,
+    spec: EventSpec = EventSpec(),
+    event_id: Column | None = None,
+    event_time: str | Column | None = None,
+    carry: Sequence[str] = (),
+) -> DataFrame:
+    """Rows of contract cells and their party list, reshaped to events."""
     return to_events(
         rows,
         key="account_id",
         payload=CONTRACT_CELLS + ["partyRelations"],
         spec=spec,
-        event_id=F.col("_event_id") if event_id is not None else None,
+        event_id=event_id,
         event_time=event_time,
         carry=carry,
     )

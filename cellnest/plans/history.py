@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from cellnest import schemas
 from cellnest.operators import snapshots as S
+from cellnest.operators.hash_tree import store_hashed, stored_diff
 from cellnest.plans.common import PREVIOUS_DATE, RUN_DATE, snapshot_dates
 from cellnest.session import run_folder
 from cellnest.sources.feeds import load
@@ -34,6 +35,22 @@ def account_snapshot_diff(
     return diff.select("side", *ordered, "copies")
 
 
+def stored_snapshot_diff(
+    spark: SparkSession, root: str, old: str | date = PREVIOUS_DATE, new: str | date = RUN_DATE
+) -> DataFrame:
+    """``account_snapshot_diff`` over snapshots stored with hashes: only key ranges that differ are read.
+
+    A daily job stores each snapshot once and compares it with the one of the day before.
+    """
+    folders = []
+    for day in (old, new):
+        folders.append(run_folder(spark, "hashed-accounts"))
+        store_hashed(load(spark, root, "accounts", day).select(*ACCOUNT_COLUMNS), folders[-1], "account_id")
+    schema = load(spark, root, "accounts").select(*ACCOUNT_COLUMNS).schema
+    ordered = ["active_ind", "account_id"] + [c for c in ACCOUNT_COLUMNS if c not in ("active_ind", "account_id")]
+    return stored_diff(spark, *folders, schema).select("side", *ordered, "copies")
+
+
 def snapshot_change_events(
     spark: SparkSession, root: str, old: str | date = PREVIOUS_DATE, new: str | date = RUN_DATE
 ) -> DataFrame:

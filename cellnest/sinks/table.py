@@ -52,3 +52,12 @@ def write_table(
     if path:
         writer = writer.option("path", path)
     writer.saveAsTable(name)
+
+
+def write_bucketed(df: DataFrame, name: str, key: str, buckets: int, path: str) -> None:
+    """Create a catalog table at ``path`` whose rows are bucketed by ``key``, so that joins on it need no shuffle.
+
+    Rows are gathered by bucket first; otherwise every task would write a file for each bucket.
+    """
+    gathered = df.repartition(buckets, key)
+    gathered.write.format("parquet").bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(name)
