@@ -28,9 +28,11 @@ ORDER = 4
 SAMPLE_TEXTS = 400
 # Every fifth of them is not learned from but calibrates scores and rejection.
 CALIBRATE_EVERY = 5
-# A text is rejected if its cross-entropy exceeds the worst one seen in calibration by this factor,
-# and by a further allowance (nats times the root of the length) for the chance in short texts.
-REJECT_MARGIN = 2.0
+# A text is rejected if its cross-entropy exceeds this quantile of those seen in calibration by this factor,
+# and by a further allowance (nats times the root of the length) for the chance in short texts.  A quantile
+# and not the worst one: a single mislabelled text would let every other language pass.
+REJECT_QUANTILE = 0.95
+REJECT_MARGIN = 1.6
 SHORT_ALLOWANCE = 6.0
 UNKNOWN = "und"
 # Longer texts are scored in pieces of this many characters.
@@ -237,9 +239,9 @@ def _calibrate(model: Model, held: list[list[str]]) -> None:
     measured = []
     for own, texts in enumerate(held):
         rows = [model.entropies(text) for text in texts]
-        worst = max(h[own] - SHORT_ALLOWANCE / math.sqrt(n) / 2 for h, n in rows)
+        high = float(np.quantile([h[own] - SHORT_ALLOWANCE / math.sqrt(n) / 2 for h, n in rows], REJECT_QUANTILE))
         typical = float(np.median([h[own] for h, _ in rows]))
-        model.limit[own] = REJECT_MARGIN * max(worst, typical)
+        model.limit[own] = REJECT_MARGIN * max(high, typical)
         measured += [(h, n, own) for h, n in rows]
 
     def loss(temperature: float) -> float:
@@ -298,6 +300,7 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
 
     Only the text decides.  Texts that are null or have no letter get ``und``
     and are rejected, as are all texts if the model has learned no language.
+    Of equally likely languages the first by name wins.
     """
     fields = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in docs.schema)
     return docs.mapInArrow(_identify(model, docs.columns), f"{fields}, _lang_pred string, _score double, _rejected boolean")

@@ -13,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellnest.llm.common import stored
+
 VERSION = "WARC/1.1"
 END = "\r\n"
 # Records that a capture is made of; the others only accompany one.
@@ -155,9 +157,9 @@ def captures(records: DataFrame) -> DataFrame:
     """One nested row per capture: ``record_id, response, requests, metadata``.
 
     A response, revisit or resource makes a capture.  Requests and other records
-    belong to it if either names the other in WARC-Concurrent-To, or if both are
-    named with a third.  Records that belong to no capture are left out; one that
-    names several captures belongs to each.  ``records`` is read three times:
+    belong to it if either names the other in WARC-Concurrent-To, directly or through
+    any number of further companions.  Records that belong to no capture are left out; one that
+    names several captures belongs to each.  ``records`` is read several times:
     store it first if it is costly.
     """
     fields = F.struct(*[c for c in records.columns if c != "concurrent_to"])
@@ -169,11 +171,18 @@ def captures(records: DataFrame) -> DataFrame:
     up = named.where(~F.col("primary")).select(F.col("record_id").alias("companion"), "other")
     down = named.where("primary").select(F.col("other").alias("companion"), F.col("record_id").alias("capture"))
     direct = up.join(ids, up["other"] == ids["capture"]).select("companion", "capture").union(down).distinct()
-    # One step further: a record that names, or is named by, a companion.
-    through = direct.select(F.col("companion").alias("via"), "capture")
-    further = up.join(through, up["other"] == through["via"]).select("companion", "capture")
-    back = up.join(through, up["companion"] == through["via"]).select(F.col("other").alias("companion"), "capture")
-    belongs = direct.union(further).union(back).where(F.col("companion") != F.col("capture")).distinct()
+    # Most archives link every companion to its capture; only links between companions need further steps.
+    between = up.join(ids, up["other"] == ids["capture"], "left_anti").where(F.col("companion") != F.col("other"))
+    between = stored(between.select(F.col("companion").alias("via"), F.col("other").alias("next")), "companion-links")
+    belongs = direct
+    if not between.isEmpty():
+        both = between.union(between.select("next", "via")).distinct()
+        belongs = newest = stored(direct, "capture-members")
+        while not newest.isEmpty():
+            reached = newest.join(both, newest["companion"] == both["via"]).select(F.col("next").alias("companion"), "capture").distinct()
+            newest = stored(reached.join(belongs, ["companion", "capture"], "left_anti"), "capture-members")
+            belongs = belongs.union(newest)
+    belongs = belongs.where(F.col("companion") != F.col("capture"))
     others = records.where(~primary).select(F.col("record_id").alias("companion"), "record_type", fields.alias("record"))
     request = F.col("record_type") == "request"
     joined = others.join(belongs, "companion").groupBy("capture").agg(

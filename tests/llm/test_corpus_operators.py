@@ -417,3 +417,22 @@ def test_empty_tables_give_empty_results(empty):
         fingerprints.compare_versions(empty, "text", ["source"], keep=["doc_id"]),
     ]
     assert [df.count() for df in results] == [0] * len(results)
+
+
+def test_texts_of_a_language_not_learned_are_rejected(spark, sf001):
+    rows = spark.read.parquet(f"{sf001}/documents.parquet").where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'").orderBy("doc_id").select("lang", "text").collect()
+    texts = defaultdict(list)
+    for r in rows:
+        texts[r.lang].append(r.text)
+    for missing in texts:
+        model = language.fit({k: v[::2][:300] for k, v in texts.items() if k != missing})
+        rejected = {k: np.mean([model.rejects(*model.entropies(t)) for t in v[1::2][:100]]) for k, v in texts.items()}
+        assert rejected.pop(missing) >= 0.9 and max(rejected.values()) <= 0.03
+
+
+def test_captures_follow_links_of_any_length(spark):
+    kinds = ["response", "request", "metadata", "metadata", "metadata"]
+    rows = [(f"{c}{i}", kind, [f"{c}{i - 1}"] if i else []) for c in "ab" for i, kind in enumerate(kinds)] + [("x", "metadata", ["y"])]
+    found = web_archives.captures(spark.createDataFrame(rows, "record_id string, record_type string, concurrent_to array<string>")).collect()
+    got = {r.record_id: ([q.record_id for q in r.requests], [m.record_id for m in r.metadata]) for r in found}
+    assert got == {f"{c}0": ([f"{c}1"], [f"{c}2", f"{c}3", f"{c}4"]) for c in "ab"}
