@@ -26,3 +26,10 @@ def test_bit_sets_rule_out_only_pairs_below_the_threshold(spark):
         reach = [len({*r.gh_a} & {*r.gh_b}) / len({*r.gh_a} | {*r.gh_b}) >= threshold for r in kept]
         assert all(r.kept for r, close in zip(kept, reach) if close)
         assert sum(not r.kept for r in kept) > len(kept) / 4
+
+
+def test_pairs_of_small_groups_spread_over_the_tasks_asked_for(spark):
+    members = spark.range(60).select(F.lit(1).alias("g"), F.col("id").alias("m"))
+    pairs = pairs_within_groups(members, "g", "m", block=10, tasks=17)
+    assert pairs.rdd.getNumPartitions() == 17
+    assert pairs.select("a", "b").distinct().count() == pairs.count() == 60 * 59 // 2
