@@ -28,6 +28,21 @@ def test_bit_sets_rule_out_only_pairs_below_the_threshold(spark):
         assert sum(not r.kept for r in kept) > len(kept) / 4
 
 
+def test_entity_resolution_computes_its_candidates_once(spark, sf0001, monkeypatch):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(party):
+        seen.add(1)
+        return party
+
+    links = spark.read.parquet(f"{sf0001}/parties.parquet").where("party_id IS NOT NULL").select("party_id").distinct().limit(4).collect()
+    pairs = spark.createDataFrame([tuple(sorted(p.party_id for p in links[i : i + 2])) for i in (0, 2)], "party_a string, party_b string")
+    monkeypatch.setattr(network, "near_duplicate_addresses", lambda *_: pairs.select(counted("party_a").alias("party_a"), "party_b"))
+    network.party_entity_resolution(spark, sf0001).collect()
+    assert seen.value == 2
+
+
 def test_pairs_of_small_groups_spread_over_the_tasks_asked_for(spark):
     members = spark.range(60).select(F.lit(1).alias("g"), F.col("id").alias("m"))
     pairs = pairs_within_groups(members, "g", "m", block=10, tasks=17)
