@@ -17,32 +17,41 @@ from cellnest.sources.feeds import table_path
 CUSTOMER_EVENT = EventSpec(event_type="Customer", key_field="c_custkey")
 
 
-def nested_rows(rows: DataFrame, parent: str, order: str, into: str, children: Sequence[str] = ()) -> DataFrame:
-    """One list ``into`` per value of ``parent``: the rows that have it, each column but ``parent`` as an insert cell.
+def nested_rows(rows: DataFrame, parent: str, order: str, into: str) -> DataFrame:
+    """One list ``into`` per value of ``parent``: the rows that have it, without that column.
 
-    A list is sorted by ``order``, nulls first.  ``children`` are columns that already hold nested
-    lists; they come last and stay as they are.  Rows are shuffled with plain values and get their cells
-    in the finished list.  Rows whose ``parent`` is null belong to nobody and are left out.
+    A list is sorted by ``order``, nulls first.  Rows whose ``parent`` is null belong to nobody and are left out.
     """
-    columns = [c for c in rows.columns if c != parent and c not in children]
-    plain = F.struct(order, *[c for c in columns if c != order], *children)
-    lists = nest(rows.where(F.col(parent).isNotNull()), parent, plain, into)
-    entry = lambda row: F.struct(*[inserted(row[c]).alias(c) for c in columns], *[row[c].alias(c) for c in children])
-    return lists.withColumn(into, F.transform(into, entry))
+    plain = F.struct(order, *[c for c in rows.columns if c not in (parent, order)])
+    return nest(rows.where(F.col(parent).isNotNull()), parent, plain, into)
+
+
+def listed_cells(rows: Column, columns: Sequence[str], **children: Sequence[str]) -> Column:
+    """A list's rows with each of ``columns`` as an insert cell, then the lists nested in them likewise.
+
+    ``children`` has the columns of each nested list by its name.
+    """
+    entry = lambda row: F.struct(
+        *[inserted(row[c]).alias(c) for c in columns],
+        *[listed_cells(row[name], inner).alias(name) for name, inner in children.items()],
+    )
+    return F.transform(rows, entry)
 
 
 def order_events(customers: DataFrame, orders: DataFrame, lines: DataFrame, spec: EventSpec = CUSTOMER_EVENT) -> DataFrame:
     """One keyed JSON event per customer row, with its orders and their lines nested in it.
 
     All columns of the three tables are taken over, whatever they are.  Each level is nested before it
-    is joined to the next, so that no row multiplies.  Customers without orders, and orders
-    without lines, have no list.
+    is joined to the next, so that no row multiplies.  Rows are shuffled with plain values and get their
+    cells in the finished lists.  Customers without orders, and orders without lines, have no list.
     """
     with_lines = enrich(orders, nested_rows(lines, "l_orderkey", "l_linenumber", "lines").withColumnRenamed("l_orderkey", "o_orderkey"), "o_orderkey")
-    per_customer = nested_rows(with_lines, "o_custkey", "o_orderkey", "orders", ["lines"]).withColumnRenamed("o_custkey", "c_custkey")
+    per_customer = nested_rows(with_lines, "o_custkey", "o_orderkey", "orders").withColumnRenamed("o_custkey", "c_custkey")
     key: Column = F.col("c_custkey").cast("string")
     cells = [inserted(c).alias(c) for c in customers.columns]
-    rows = enrich(customers, per_customer, "c_custkey").select(key.alias("_key"), *cells, "orders")
+    order_columns = [c for c in with_lines.columns if c not in ("o_custkey", "lines")]
+    placed = listed_cells(F.col("orders"), order_columns, lines=[c for c in lines.columns if c != "l_orderkey"])
+    rows = enrich(customers, per_customer, "c_custkey").select(key.alias("_key"), *cells, placed.alias("orders"))
     events = to_events(rows, "_key", [*customers.columns, "orders"], spec, carry=["_key"])
     return to_messages(events, "_key", spec)
 

@@ -48,3 +48,9 @@ def test_pairs_of_small_groups_spread_over_the_tasks_asked_for(spark):
     pairs = pairs_within_groups(members, "g", "m", block=10, tasks=17)
     assert pairs.rdd.getNumPartitions() == 17
     assert pairs.select("a", "b").distinct().count() == pairs.count() == 60 * 59 // 2
+
+
+def test_nested_rows_are_shuffled_without_cells(spark):
+    lines = spark.createDataFrame([(1, 2, "x"), (1, 1, None)], "l_orderkey int, l_linenumber int, l_comment string")
+    nested = customer_orders.nested_rows(lines, "l_orderkey", "l_linenumber", "lines")
+    assert [(f.name, f.dataType) for f in nested.schema["lines"].dataType.elementType] == [("l_linenumber", T.IntegerType()), ("l_comment", T.StringType())]
