@@ -54,3 +54,19 @@ def test_nested_rows_are_shuffled_without_cells(spark):
     lines = spark.createDataFrame([(1, 2, "x"), (1, 1, None)], "l_orderkey int, l_linenumber int, l_comment string")
     nested = customer_orders.nested_rows(lines, "l_orderkey", "l_linenumber", "lines")
     assert [(f.name, f.dataType) for f in nested.schema["lines"].dataType.elementType] == [("l_linenumber", T.IntegerType()), ("l_comment", T.StringType())]
+
+
+def test_compaction_writes_a_date_without_sorting_it(spark, tmp_path, monkeypatch):
+    rows = spark.range(40).select("id", F.lit(date(2026, 10, 3)).alias("load_date"))
+    write_partitioned(rows.repartition(8), str(tmp_path), ["load_date"], rebalance=False)
+    plans = []
+
+    def noted(df, *args, **kwargs):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString().splitlines()[0])
+        write_partitioned(df, *args, **kwargs)
+
+    monkeypatch.setattr(compaction, "write_partitioned", noted)
+    report = compaction.compact(spark, str(tmp_path), rows.schema).collect()
+    assert [(r.rows, r.files_before, r.files_after) for r in report] == [(40, 8, 1)]
+    # Spark sorts rows by their folder before it writes them, unless that is a constant.
+    assert len(plans) == 1 and "2026-10-03 AS load_date" in plans[0]
